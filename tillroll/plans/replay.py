@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,11 +44,23 @@ FEED_TABLES = [tables.SALES_TABLE, tables.STORES_TABLE, tables.FEATURES_TABLE,
                tables.ADJUSTMENTS_TABLE]
 
 
+def _code_digest() -> str:
+    """Digest of this library's source, so changed code never reuses old marts."""
+    h = hashlib.sha256()
+    base = os.path.dirname(tillroll.__file__)
+    for folder, _, files in sorted(os.walk(base)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode() + fh.read())
+    return h.hexdigest()[:16]
+
+
 def input_fingerprint(spark: SparkSession, feed_dir: str, runs: list[ScheduledRun],
                       sales_scale: int = 0) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = {"version": tillroll.__version__, "scale": sales_scale,
+    parts = {"version": tillroll.__version__, "code": _code_digest(), "scale": sales_scale,
              "runs": [[r.run_ts, r.loaded_before] for r in runs], "inputs": []}
     for name in FEED_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(f"{feed_dir.rstrip('/')}/{name}.parquet")
