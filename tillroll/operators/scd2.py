@@ -98,56 +98,54 @@ def plan_versions(current: DataFrame, source: DataFrame, run_ts: str,
 
     Returns every row that is current after this run and every row this run
     closes, with ``is_current`` telling them apart; closed history from
-    earlier runs is not touched.  It equals
-    ``detect_changes`` / ``expire_versions`` / ``open_versions`` composed, but
-    current rows and source rows are shuffled once, together, by key: a
-    window over (key, hash) finds source rows whose hash has no current
-    twin, and a window over the key finds current rows that such a row
-    replaces.  Rows with an incomplete key bypass the shuffle: they never
-    match, so source rows open a version and current rows stay as they are.
+    earlier runs is not touched.  It equals ``detect_changes`` /
+    ``expire_versions`` / ``open_versions`` composed, computed in one pass:
+    current rows and source rows are shuffled once, together, by key; a
+    window over (key, hash) finds source rows whose hash has no current twin
+    (they open a version), and a window over the key finds current rows that
+    such a row replaces (they close).  Each input row yields at most one
+    output row, so the result is a single projection of the shuffled rows.
+
+    Rows with an incomplete key never match: source rows always open a
+    version and current rows stay as they are.  They carry a salt from their
+    own content so that many of them (unparseable ids) spread over all
+    partitions instead of forming one hot group.
     """
     ts = audit_stamp(run_ts)
     complete = key_is_complete(key)
-    cur = current.select(*schemas.FACT_COLUMNS)
-    src = source.select(*key, "weekly_sales", *schemas.FACT_MEASURES, "record_hash")
-
-    src_rows = src.where(complete)
-    padded = src_rows.select(
-        F.lit(None).cast("string").alias("fact_row_id"),
-        *[F.col(c) for c in src_rows.columns if c != "record_hash"],
+    cur = current.select(*schemas.FACT_COLUMNS).withColumn("_src", F.lit(False))
+    src = source.select(
+        F.lit(None).cast("string").alias("fact_row_id"), *key, "weekly_sales",
+        *schemas.FACT_MEASURES,
         *[F.lit(None).cast("timestamp_ntz").alias(c)
           for c in ("insert_ts", "update_ts", "vrsn_start_date", "vrsn_end_date")],
-        F.lit(None).cast("boolean").alias("is_current"),
-        "record_hash",
+        F.lit(None).cast("boolean").alias("is_current"), "record_hash",
     ).withColumn("_src", F.lit(True))
-    both = cur.where(complete).withColumn("_src", F.lit(False)).unionByName(padded)
-    both = both.repartition(*key)
-
-    by_key_hash = Window.partitionBy(*key, "record_hash")
-    by_key = Window.partitionBy(*key)
-    both = both.withColumn(
-        "_twin", F.max(F.when(~F.col("_src"), 1).otherwise(0)).over(by_key_hash))
-    both = both.withColumn("_opens", F.col("_src") & (F.col("_twin") == 0))
-    both = both.withColumn(
-        "_replaced", F.max(F.when(F.col("_opens"), 1).otherwise(0)).over(by_key) == 1)
-
-    opened = both.where("_opens").select(
-        version_key(key, run_ts).alias("fact_row_id"), *key, "weekly_sales",
-        *schemas.FACT_MEASURES, ts.alias("insert_ts"), ts.alias("update_ts"),
-        ts.alias("vrsn_start_date"), F.lit(None).cast("timestamp_ntz").alias("vrsn_end_date"),
-        F.lit(True).alias("is_current"), "record_hash")
-    kept = both.where(~F.col("_src"))
-    kept = kept.select(
-        "fact_row_id", *key, "weekly_sales", *schemas.FACT_MEASURES, "insert_ts",
-        F.when(F.col("_replaced"), ts).otherwise(F.col("update_ts")).alias("update_ts"),
-        "vrsn_start_date",
-        F.when(F.col("_replaced"), ts).otherwise(F.col("vrsn_end_date")).alias("vrsn_end_date"),
-        (~F.col("_replaced")).alias("is_current"), "record_hash")
-
-    incomplete_new = open_versions(src.where(~complete), run_ts)
-    incomplete_cur = cur.where(~complete)
-    return (opened.unionByName(kept).unionByName(incomplete_new)
-            .unionByName(incomplete_cur).select(*schemas.FACT_COLUMNS))
+    both = cur.unionByName(src)
+    both = both.withColumn("_salt", F.when(complete, F.lit(0)).otherwise(
+        F.xxhash64(*schemas.FACT_COLUMNS, "_src")))
+    both = both.repartition(*key, "_salt")
+
+    by_key_hash = Window.partitionBy(*key, "_salt", "record_hash")
+    by_key = Window.partitionBy(*key, "_salt")
+    twin = F.max(F.when(~F.col("_src"), 1).otherwise(0)).over(by_key_hash)
+    both = both.withColumn("_opens", F.col("_src") & (~complete | (twin == 0)))
+    replaced = (F.max(F.when(F.col("_opens"), 1).otherwise(0)).over(by_key) == 1) & complete
+    both = both.withColumn("_replaced", ~F.col("_src") & replaced)
+
+    live = both.where(~F.col("_src") | F.col("_opens"))
+    opens, closes = F.col("_opens"), F.col("_replaced")
+    return live.select(
+        F.when(opens, version_key(key, run_ts)).otherwise(F.col("fact_row_id")).alias("fact_row_id"),
+        *key, "weekly_sales", *schemas.FACT_MEASURES,
+        F.when(opens, ts).otherwise(F.col("insert_ts")).alias("insert_ts"),
+        F.when(opens | closes, ts).otherwise(F.col("update_ts")).alias("update_ts"),
+        F.when(opens, ts).otherwise(F.col("vrsn_start_date")).alias("vrsn_start_date"),
+        F.when(closes, ts).when(opens, F.lit(None).cast("timestamp_ntz"))
+        .otherwise(F.col("vrsn_end_date")).alias("vrsn_end_date"),
+        (opens | ~closes).alias("is_current"),
+        "record_hash",
+    )
 
 
 def current_rows(fact: DataFrame, current: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import dimensions, quality, reports, scd2, staging
+from tillroll.operators import analytics, history, quality, reports, scd2, staging
 from tillroll.plans import replay
 from tillroll.plans.marts import MartTables
 from tillroll.sources import tables
@@ -213,3 +213,76 @@ def sales_vs_cpi(spark, feed_dir):
 
 def sales_vs_unemployment(spark, feed_dir):
     return reports.factor_points(_rpt(spark, feed_dir), "unemployment", "store_type")
+
+
+# -- analyses -----------------------------------------------------------------------------
+AS_OF = "2024-01-01 12:00:00"
+
+
+def fact_as_of(spark, feed_dir):
+    return history.fact_as_of(_marts(spark, feed_dir).fact(), AS_OF)
+
+
+def version_change_log(spark, feed_dir):
+    return history.version_change_log(_marts(spark, feed_dir).fact())
+
+
+def features_coverage(spark, feed_dir):
+    return analytics.features_coverage(_marts(spark, feed_dir).fact())
+
+
+def holiday_uplift(spark, feed_dir):
+    return analytics.holiday_uplift(_rpt(spark, feed_dir))
+
+
+def store_attribute_changes(spark, feed_dir):
+    return analytics.store_attribute_changes(
+        tables.scan_source(spark, feed_dir, tables.STORES_TABLE))
+
+
+def late_arrivals(spark, feed_dir):
+    return analytics.late_arrivals(tables.scan_source(spark, feed_dir, tables.SALES_TABLE))
+
+
+def sales_week_over_week(spark, feed_dir):
+    return analytics.sales_week_over_week(_staged_sales(spark, feed_dir))
+
+
+def rolling_sales_4wk(spark, feed_dir):
+    return analytics.rolling_sales_4wk(_staged_sales(spark, feed_dir))
+
+
+def store_rank_by_year(spark, feed_dir):
+    return analytics.store_rank_by_year(_rpt(spark, feed_dir))
+
+
+def dept_share_of_store(spark, feed_dir):
+    return analytics.dept_share_of_store(_rpt(spark, feed_dir))
+
+
+def sales_rollup(spark, feed_dir):
+    return analytics.sales_rollup(_rpt(spark, feed_dir))
+
+
+def sales_anomalies(spark, feed_dir):
+    return analytics.sales_anomalies(_staged_sales(spark, feed_dir))
+
+
+def factor_correlation(spark, feed_dir):
+    return analytics.factor_correlation(_rpt(spark, feed_dir))
+
+
+def factor_sales_regression(spark, feed_dir):
+    return analytics.factor_sales_regression(_rpt(spark, feed_dir))
+
+
+def approx_distinct_pairs_by_week(spark, feed_dir):
+    return analytics.approx_distinct_pairs_by_week(_staged_sales(spark, feed_dir))
+
+
+def approx_sales_quantiles(spark, feed_dir):
+    return analytics.approx_sales_quantiles(_rpt(spark, feed_dir))
+
+
+def approx_top_departments(spark, feed_dir):
+    return analytics.top_departments(_rpt(spark, feed_dir), 0.03)

@@ -321,3 +321,116 @@ ORACLE["sales_vs_temperature"] = (REPORT_DATASET + "SELECT temperature, weekly_s
 ORACLE["sales_vs_cpi"] = REPORT_DATASET + "SELECT cpi, weekly_sales, store_type FROM rpt"
 ORACLE["sales_vs_unemployment"] = (REPORT_DATASET
                                    + "SELECT unemployment, weekly_sales, store_type FROM rpt")
+
+AS_OF = "2024-01-01 12:00:00"
+_FACT2 = MARTS_AFTER_TWO_RUNS + " done AS (SELECT 1) "
+_STAGED = "WITH" + _ADJ + _staging("2", "") + " done AS (SELECT 1) "
+
+ORACLE["fact_as_of"] = _FACT2 + f"""SELECT * FROM fact2
+WHERE vrsn_start_date <= TIMESTAMP '{AS_OF}'
+  AND (vrsn_end_date IS NULL OR vrsn_end_date > TIMESTAMP '{AS_OF}')"""
+ORACLE["version_change_log"] = _FACT2 + """
+SELECT c.store_id, c.dept_id, c.date_id, c.vrsn_end_date AS changed_at,
+       c.weekly_sales AS old_sales, n.weekly_sales AS new_sales,
+       c.weekly_sales IS DISTINCT FROM n.weekly_sales AS sales_changed
+FROM fact2 c JOIN fact2 n ON c.store_id = n.store_id AND c.dept_id = n.dept_id
+  AND c.date_id = n.date_id AND n.vrsn_start_date = c.vrsn_end_date
+WHERE NOT c.is_current"""
+ORACLE["features_coverage"] = _FACT2 + """
+SELECT store_id, count(*) AS fact_rows,
+       count(*) FILTER (WHERE {none}) AS rows_without_factors,
+       CAST(count(*) FILTER (WHERE {none}) AS DOUBLE) / count(*) AS share_without
+FROM fact2 WHERE is_current AND store_id IS NOT NULL GROUP BY store_id""".format(
+    none=" AND ".join(f"{m} IS NULL" for m in _MEASURES))
+ORACLE["holiday_uplift"] = REPORT_DATASET + """,
+g AS (SELECT store_type,
+        CAST(sum(weekly_sales) FILTER (WHERE is_holiday) AS DOUBLE)
+          / count(weekly_sales) FILTER (WHERE is_holiday) AS holiday_mean,
+        CAST(sum(weekly_sales) FILTER (WHERE NOT is_holiday) AS DOUBLE)
+          / count(weekly_sales) FILTER (WHERE NOT is_holiday) AS other_mean
+      FROM rpt WHERE store_type IS NOT NULL AND weekly_sales IS NOT NULL GROUP BY store_type)
+SELECT store_type, holiday_mean, other_mean,
+       CASE WHEN other_mean = 0 THEN NULL ELSE holiday_mean / other_mean - 1 END AS uplift
+FROM g""".replace("done AS (SELECT 1)\n,", "done AS (SELECT 1),")
+ORACLE["store_attribute_changes"] = f"""
+WITH t AS (SELECT {_int('store_id')} AS store_id, trim(store_type) AS store_type,
+                  {_int('store_size')} AS store_size, source_file_name, load_ts FROM store_raw),
+o AS (SELECT *, lag(store_type) OVER w AS old_type, lag(store_size) OVER w AS old_size,
+             row_number() OVER w AS n
+      FROM t WHERE store_id IS NOT NULL
+      WINDOW w AS (PARTITION BY store_id ORDER BY load_ts, source_file_name,
+                   store_type NULLS FIRST, store_size NULLS FIRST))
+SELECT store_id, load_ts AS changed_at, old_type, store_type AS new_type, old_size,
+       store_size AS new_size
+FROM o WHERE n > 1 AND (store_type IS DISTINCT FROM old_type OR store_size IS DISTINCT FROM old_size)"""
+ORACLE["late_arrivals"] = f"""
+WITH t AS (SELECT {_int('store_id')} AS store_id, {_int('dept_id')} AS dept_id,
+                  CAST(store_date AS DATE) AS sales_date, load_ts FROM dept_sales_raw),
+f AS (SELECT min(CAST(load_ts AS DATE)) AS first_day FROM dept_sales_raw),
+l AS (SELECT t.* FROM t, f WHERE t.sales_date IS NOT NULL
+        AND CAST(t.load_ts AS DATE) <> f.first_day
+        AND t.load_ts > CAST(t.sales_date AS TIMESTAMP) + INTERVAL 10 DAY)
+SELECT sales_date, count(*) AS late_rows, count(DISTINCT (store_id, dept_id))
+         FILTER (WHERE store_id IS NOT NULL AND dept_id IS NOT NULL) AS late_keys,
+       CAST(max(date_diff('day', sales_date, CAST(load_ts AS DATE))) AS INTEGER) AS max_delay_days
+FROM l GROUP BY sales_date"""
+ORACLE["sales_week_over_week"] = _STAGED + """
+SELECT s.store_id, s.dept_id, s.sales_date, s.weekly_sales, p.weekly_sales AS prev_sales,
+       CAST(s.weekly_sales - p.weekly_sales AS DECIMAL(19,0)) AS change
+FROM sales2 s LEFT JOIN sales2 p ON p.store_id = s.store_id AND p.dept_id = s.dept_id
+  AND p.sales_date = s.sales_date - INTERVAL 7 DAY
+WHERE s.store_id IS NOT NULL AND s.dept_id IS NOT NULL AND s.sales_date IS NOT NULL"""
+ORACLE["rolling_sales_4wk"] = _STAGED + """
+SELECT s.store_id, s.dept_id, s.sales_date,
+       CAST(coalesce(sum(p.weekly_sales), 0) AS BIGINT) AS sales_4wk,
+       count(*) AS weeks_present
+FROM sales2 s JOIN sales2 p ON p.store_id = s.store_id AND p.dept_id = s.dept_id
+  AND p.sales_date BETWEEN s.sales_date - INTERVAL 21 DAY AND s.sales_date
+WHERE s.store_id IS NOT NULL AND s.dept_id IS NOT NULL AND s.sales_date IS NOT NULL
+GROUP BY s.store_id, s.dept_id, s.sales_date"""
+ORACLE["store_rank_by_year"] = REPORT_DATASET + f""",
+y AS (SELECT year, store_id, {_TOTAL} FROM rpt WHERE store_id IS NOT NULL GROUP BY year, store_id)
+SELECT year, store_id, weekly_sales,
+       CAST(rank() OVER (PARTITION BY year ORDER BY weekly_sales DESC) AS INTEGER) AS sales_rank
+FROM y""".replace("done AS (SELECT 1)\n,", "done AS (SELECT 1),")
+ORACLE["dept_share_of_store"] = REPORT_DATASET + f""",
+g AS (SELECT store_id, dept_id, {_TOTAL} FROM rpt
+      WHERE store_id IS NOT NULL AND dept_id IS NOT NULL GROUP BY store_id, dept_id)
+SELECT store_id, dept_id, weekly_sales,
+       CASE WHEN sum(weekly_sales) OVER (PARTITION BY store_id) = 0 THEN NULL
+            ELSE CAST(weekly_sales AS DOUBLE) / sum(weekly_sales) OVER (PARTITION BY store_id)
+       END AS share
+FROM g""".replace("done AS (SELECT 1)\n,", "done AS (SELECT 1),")
+ORACLE["sales_rollup"] = REPORT_DATASET + f""",
+r AS (SELECT * FROM rpt WHERE store_type IS NOT NULL AND store_id IS NOT NULL
+      AND dept_id IS NOT NULL)
+SELECT 'dept' AS level, store_type, store_id, dept_id, {_TOTAL} FROM r GROUP BY ALL
+UNION ALL SELECT 'store', store_type, store_id, NULL, {_TOTAL} FROM r GROUP BY store_type, store_id
+UNION ALL SELECT 'type', store_type, NULL, NULL, {_TOTAL} FROM r GROUP BY store_type
+UNION ALL SELECT 'all', NULL, NULL, NULL, {_TOTAL} FROM r""".replace(
+    "done AS (SELECT 1)\n,", "done AS (SELECT 1),")
+ORACLE["sales_anomalies"] = _STAGED + """,
+s AS (SELECT store_id, dept_id, sales_date, weekly_sales,
+        count(*) OVER w AS n, CAST(sum(weekly_sales) OVER w AS DOUBLE) / count(*) OVER w AS m,
+        stddev_pop(CAST(weekly_sales AS DOUBLE)) OVER w AS sd
+      FROM sales2 WHERE store_id IS NOT NULL AND dept_id IS NOT NULL
+        AND sales_date IS NOT NULL AND weekly_sales IS NOT NULL
+      WINDOW w AS (PARTITION BY store_id, dept_id))
+SELECT store_id, dept_id, sales_date, weekly_sales, (CAST(weekly_sales AS DOUBLE) - m) / sd AS z
+FROM s WHERE n >= 8 AND sd > 0 AND abs(CAST(weekly_sales AS DOUBLE) - m) > 3 * sd""".replace(
+    "done AS (SELECT 1) ,", "done AS (SELECT 1),")
+ORACLE["factor_correlation"] = REPORT_DATASET + " " + " UNION ALL ".join(f"""
+SELECT store_type, '{f}' AS factor,
+       count(*) FILTER (WHERE {f} IS NOT NULL AND weekly_sales IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE {f} IS NOT NULL AND weekly_sales IS NOT NULL) < 2
+              OR var_pop(CASE WHEN weekly_sales IS NOT NULL THEN CAST({f} AS DOUBLE) END) = 0
+              OR var_pop(CASE WHEN {f} IS NOT NULL THEN CAST(weekly_sales AS DOUBLE) END) = 0
+            THEN NULL
+            ELSE corr(CAST({f} AS DOUBLE), CAST(weekly_sales AS DOUBLE)) END AS pearson_r
+FROM rpt WHERE store_type IS NOT NULL GROUP BY store_type""" for f in
+    ["fuel_price", "temperature", "cpi", "unemployment"])
+ORACLE["approx_top_departments"] = REPORT_DATASET + """,
+g AS (SELECT dept_id, sum(weekly_sales) AS s FROM rpt
+      WHERE dept_id IS NOT NULL AND weekly_sales > 0 GROUP BY dept_id),
+sh AS (SELECT dept_id, CAST(s AS DOUBLE) / CAST(sum(s) OVER () AS DOUBLE) AS est_share FROM g)
+SELECT * FROM sh WHERE est_share >= 0.03""".replace("done AS (SELECT 1)\n,", "done AS (SELECT 1),")
