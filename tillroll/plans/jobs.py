@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import schemas
 from tillroll.operators import analytics, history, quality, reports, scd2, staging
 from tillroll.plans import replay
 from tillroll.plans.marts import MartTables
-from tillroll.sources import tables
+from tillroll.session import fresh_folder
+from tillroll.sources import landing, tables
+from tillroll.sources.snapshot import SnapshotTable
 
 RUN_TS = replay.SECOND_RUN.run_ts
 
@@ -286,3 +289,44 @@ def approx_sales_quantiles(spark, feed_dir):
 
 def approx_top_departments(spark, feed_dir):
     return analytics.top_departments(_rpt(spark, feed_dir), 0.03)
+
+
+# -- ingestion ----------------------------------------------------------------------------
+LOAD_TS = "2023-01-10 00:00:00"
+_RAW_OF_FEED = {"sales": (tables.SALES_TABLE, schemas.SALES_RAW),
+                "stores": (tables.STORES_TABLE, schemas.STORES_RAW),
+                "features": (tables.FEATURES_TABLE, schemas.FEATURES_RAW)}
+
+
+def ingest_feed(spark: SparkSession, feed_dir: str, feed_name: str, warehouse: str | None = None):
+    """Load the landed files of one feed into a raw table that starts as the
+    feed folder's raw table (referenced, not copied)."""
+    warehouse = warehouse or fresh_folder(spark, "ingest")
+    table, schema = _RAW_OF_FEED[feed_name]
+    raw = SnapshotTable(spark, f"{warehouse}/{table}", schema)
+    if not raw.exists():
+        raw.adopt([f"{feed_dir.rstrip('/')}/{table}.parquet"])
+    quarantine = SnapshotTable(spark, f"{warehouse}/rejected_lines", schemas.REJECTS)
+    lines = tables.scan_source(spark, feed_dir, tables.LANDED_TABLE)
+    return landing.ingest_landed_lines(lines, landing.FEEDS[feed_name], raw, quarantine, LOAD_TS), \
+        quarantine
+
+
+def ingest_sales_files(spark, feed_dir):
+    return ingest_feed(spark, feed_dir, "sales")[0].appended
+
+
+def ingest_store_files(spark, feed_dir):
+    return ingest_feed(spark, feed_dir, "stores")[0].appended
+
+
+def ingest_factor_files(spark, feed_dir):
+    return ingest_feed(spark, feed_dir, "features")[0].appended
+
+
+def ingest_rejects(spark, feed_dir):
+    warehouse = fresh_folder(spark, "ingest")
+    quarantine = None
+    for name in ("sales", "stores", "features"):
+        _, quarantine = ingest_feed(spark, feed_dir, name, warehouse)
+    return landing.read_quarantine(quarantine)

@@ -434,3 +434,8 @@ g AS (SELECT dept_id, sum(weekly_sales) AS s FROM rpt
       WHERE dept_id IS NOT NULL AND weekly_sales > 0 GROUP BY dept_id),
 sh AS (SELECT dept_id, CAST(s AS DOUBLE) / CAST(sum(s) OVER () AS DOUBLE) AS est_share FROM g)
 SELECT * FROM sh WHERE est_share >= 0.03""".replace("done AS (SELECT 1)\n,", "done AS (SELECT 1),")
+
+# Store-week totals over staged sales (what the streaming totals converge to).
+STORE_WEEK_TOTALS = _STAGED + f"""
+SELECT store_id, sales_date, {_TOTAL}, count(*) AS dept_count FROM sales2
+WHERE store_id IS NOT NULL AND sales_date IS NOT NULL GROUP BY store_id, sales_date"""
