@@ -11,11 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators.joins import attach_totals, broadcast_if_small
@@ -195,58 +192,71 @@ def factor_correlation(rpt: DataFrame) -> DataFrame:
 
 
 _TERMS = ["intercept"] + FACTORS
-_REGRESSION_SCHEMA = T.StructType([
-    T.StructField("store_type", T.StringType()), T.StructField("term", T.StringType()),
-    T.StructField("coefficient", T.DoubleType()), T.StructField("n", T.LongType())])
 
+# A pivot of the Cholesky factorisation below this fraction of its diagonal
+# entry means the factors are (numerically) collinear: the fit is not unique.
+_SINGULAR = 1e-10
 
-def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solve the normal equations of one store type from its centred moments."""
-    row = pdf.iloc[0]
-    n = int(row["n"])
-    k = len(FACTORS)
-    sxx = np.empty((k, k))
+
+def _cholesky_solve(df: DataFrame, k: int) -> DataFrame:
+    """Solve ``A x = b`` per row, for symmetric ``A`` in columns ``c_i_j``
+    (``i <= j``) and ``b`` in ``c_i_y``, as column expressions.
+
+    Adds ``b_0 .. b_{k-1}`` and ``_ok`` (false when ``A`` is singular).
+    """
+    a = lambda i, j: F.col(f"c_{min(i, j)}_{max(i, j)}")
+    ok = F.lit(True)
+    for i in range(k):
+        pivot = a(i, i) - sum((F.col(f"l_{i}_{m}") ** 2 for m in range(i)), F.lit(0.0))
+        ok = ok & (pivot > F.lit(_SINGULAR) * a(i, i))
+        df = df.withColumn(f"l_{i}_{i}", F.sqrt(F.greatest(pivot, F.lit(0.0))))
+        for j in range(i + 1, k):
+            num = a(j, i) - sum((F.col(f"l_{j}_{m}") * F.col(f"l_{i}_{m}") for m in range(i)),
+                                F.lit(0.0))
+            df = df.withColumn(f"l_{j}_{i}", F.try_divide(num, F.col(f"l_{i}_{i}")))
     for i in range(k):
-        for j in range(k):
-            a, b = sorted((i, j))
-            sxx[i, j] = row[f"c_{a}_{b}"]
-    sxy = np.array([row[f"c_{i}_y"] for i in range(k)])
-    coef = [None] * (k + 1)
-    if n >= 5:
-        scale = np.sqrt(np.where(np.diag(sxx) > 0, np.diag(sxx), 1.0))
-        corr = sxx / np.outer(scale, scale)
-        if np.all(np.diag(sxx) > 0) and np.linalg.matrix_rank(corr, tol=1e-10) == k:
-            b = np.linalg.solve(sxx, sxy)
-            means = np.array([row[f"m_{i}"] for i in range(k)])
-            coef = [float(row["m_y"] - b @ means)] + [float(v) for v in b]
-    return pd.DataFrame({"store_type": [row["store_type"]] * (k + 1), "term": _TERMS,
-                         "coefficient": coef, "n": [n] * (k + 1)})
-
-
-def factor_sales_regression(rpt: DataFrame) -> DataFrame:
+        num = F.col(f"c_{i}_y") - sum((F.col(f"l_{i}_{m}") * F.col(f"z_{m}") for m in range(i)),
+                                      F.lit(0.0))
+        df = df.withColumn(f"z_{i}", F.try_divide(num, F.col(f"l_{i}_{i}")))
+    for i in reversed(range(k)):
+        num = F.col(f"z_{i}") - sum((F.col(f"l_{m}_{i}") * F.col(f"b_{m}") for m in range(i + 1, k)),
+                                    F.lit(0.0))
+        df = df.withColumn(f"b_{i}", F.try_divide(num, F.col(f"l_{i}_{i}")))
+    return df.withColumn("_ok", ok)
+
+
+def factor_sales_regression(rpt: DataFrame, min_rows: int = 5) -> DataFrame:
     """Ordinary least squares of weekly sales on the four factors, per store type.
 
     Two aggregation passes compute, per type, the means and then the centred
-    cross-products (numerically stable sufficient statistics); only those few
-    numbers per type reach the small per-group solve.  Coefficients are NULL
-    below 5 observations or when the fit is not unique.
+    cross-products (numerically stable sufficient statistics).  The small
+    normal-equation system of each type is then solved by a Cholesky
+    factorisation written as column expressions, so no row leaves the JVM.
+    Coefficients are NULL below ``min_rows`` observations or when the fit is
+    not unique.
     """
+    k = len(FACTORS)
     rows = _complete(rpt, ["store_type", "weekly_sales"] + FACTORS).select(
         "store_type", F.col("weekly_sales").cast("double").alias("y"),
         *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(FACTORS)])
     means = rows.groupBy("store_type").agg(
         F.count("*").alias("n"), F.avg("y").alias("m_y"),
-        *[F.avg(f"x{i}").alias(f"m_{i}") for i in range(len(FACTORS))])
+        *[F.avg(f"x{i}").alias(f"m_{i}") for i in range(k)])
     centred = rows.join(broadcast_if_small(means), "store_type").select(
         "store_type", (F.col("y") - F.col("m_y")).alias("cy"),
-        *[(F.col(f"x{i}") - F.col(f"m_{i}")).alias(f"c{i}") for i in range(len(FACTORS))])
-    k = len(FACTORS)
+        *[(F.col(f"x{i}") - F.col(f"m_{i}")).alias(f"c{i}") for i in range(k)])
     moments = centred.groupBy("store_type").agg(
         *[F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"c_{i}_{j}")
           for i in range(k) for j in range(i, k)],
         *[F.sum(F.col(f"c{i}") * F.col("cy")).alias(f"c_{i}_y") for i in range(k)])
-    stats = moments.join(means, "store_type")
-    return stats.groupBy("store_type").applyInPandas(_solve_group, _REGRESSION_SCHEMA)
+    solved = _cholesky_solve(moments.join(means, "store_type"), k)
+    fit = F.col("_ok") & (F.col("n") >= min_rows)
+    intercept = F.col("m_y") - sum((F.col(f"b_{i}") * F.col(f"m_{i}") for i in range(k)), F.lit(0.0))
+    terms = [(_TERMS[0], intercept)] + [(FACTORS[i], F.col(f"b_{i}")) for i in range(k)]
+    parts = [solved.select("store_type", F.lit(name).alias("term"),
+                           F.when(fit, value).cast("double").alias("coefficient"),
+                           F.col("n").cast("bigint").alias("n")) for name, value in terms]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def approx_distinct_pairs_by_week(stg_sales: DataFrame, rsd: float = 0.01) -> DataFrame:
