@@ -330,3 +330,21 @@ def ingest_rejects(spark, feed_dir):
     for name in ("sales", "stores", "features"):
         _, quarantine = ingest_feed(spark, feed_dir, name, warehouse)
     return landing.read_quarantine(quarantine)
+
+
+# -- dashboard refresh, forecast and clusters ---------------------------------------------
+def dashboard_render(spark, feed_dir):
+    from tillroll.plans import dashboard
+    panels = dashboard.render_dashboard(spark, _marts(spark, feed_dir), store_id=1,
+                                        is_holiday=True)
+    return dashboard.render_summary(panels)
+
+
+def weekly_sales_forecast(spark, feed_dir):
+    from tillroll.operators import forecast
+    return forecast.forecast_weeks(_staged_sales(spark, feed_dir), horizon=4)
+
+
+def store_clusters(spark, feed_dir):
+    from tillroll.operators import clusters
+    return clusters.store_clusters(_staged_sales(spark, feed_dir), k=3)
