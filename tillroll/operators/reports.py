@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import (calendar_parts, currency_full, currency_short, holiday_label,
                                 number_short)
-from tillroll.operators.joins import attach_totals, broadcast_if_small
+from tillroll.operators.joins import attach_totals
 from tillroll.operators.scd2 import current_rows
 
 
@@ -36,16 +36,18 @@ def reporting_dataset(fact: DataFrame, date_dim: DataFrame, store_dim: DataFrame
     """Current facts with their date (inner) and store attributes (left, on
     store and department), typed, with calendar parts and holiday label.
 
-    Both dimensions are broadcast only after their size is checked; the date
-    dimension is bounded by the calendar, the store dimension by the number
-    of store and department pairs.
+    The dimensions are published Parquet tables, so Spark knows their size
+    when planning: each is broadcast only below the broadcast threshold, and
+    adaptive execution re-checks with the actual size; beyond it the join is
+    a sort-merge join.  The date dimension is bounded by the calendar, the
+    store dimension by the number of store and department pairs.
     """
     facts = current_rows(fact).select("store_id", "dept_id", "date_id", "weekly_sales",
                                       *schemas.FACT_MEASURES)
     dates = date_dim.select("date_id", "store_date", "is_holiday")
     stores = store_dim.select("store_id", "dept_id", "store_type", "store_size")
-    joined = (facts.join(broadcast_if_small(dates), "date_id", "inner")
-              .join(broadcast_if_small(stores), ["store_id", "dept_id"], "left"))
+    joined = (facts.join(dates, "date_id", "inner")
+              .join(stores, ["store_id", "dept_id"], "left"))
     return normalize_report(joined)
 
 

@@ -33,13 +33,14 @@ def _rpt(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _staged_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return staging.stage_sales(tables.scan_source(spark, feed_dir, tables.SALES_TABLE),
-                               tables.scan_source(spark, feed_dir, tables.ADJUSTMENTS_TABLE))
+    """Staged sales over all loads, as the last run of the marts published them."""
+    return _marts(spark, feed_dir).stg_sales.read()
 
 
 # -- staging and dimensions ------------------------------------------------------------
 def stage_sales(spark, feed_dir):
-    return _staged_sales(spark, feed_dir)
+    return staging.stage_sales(tables.scan_source(spark, feed_dir, tables.SALES_TABLE),
+                               tables.scan_source(spark, feed_dir, tables.ADJUSTMENTS_TABLE))
 
 
 def stage_stores(spark, feed_dir):

@@ -23,7 +23,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import dimensions, scd2, staging
@@ -40,6 +40,7 @@ class MartTables:
     store_dim: SnapshotTable
     sales_fact: SnapshotTable
     root: str
+    stg_sales: SnapshotTable | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, sales_scale: int = 0) -> "MartTables":
@@ -47,7 +48,8 @@ class MartTables:
         return cls(SnapshotTable(spark, f"{root}/date_dim", schemas.DATE_DIM),
                    SnapshotTable(spark, f"{root}/store_dim", schemas.STORE_DIM),
                    SnapshotTable(spark, f"{root}/sales_fact", schemas.sales_fact(sales_scale)),
-                   root)
+                   root,
+                   SnapshotTable(spark, f"{root}/stg_sales", schemas.stg_sales(sales_scale)))
 
     def fact(self) -> DataFrame:
         return read_fact(self.sales_fact)
@@ -82,13 +84,26 @@ def stage_feeds(feeds: RawFeeds, sales_scale: int = 0) -> StagedFeeds:
     )
 
 
+def _folder_schema(fact_schema: T.StructType) -> T.StructType:
+    """Schema of the fact's data folders: the columns plus the folder
+    partitions ``run`` and ``is_current``, declared so reads infer nothing."""
+    cols = [f for f in fact_schema.fields if f.name != "is_current"]
+    return T.StructType(cols + [T.StructField("run", T.StringType()),
+                                T.StructField("is_current", T.BooleanType())])
+
+
+def _read_fact_paths(table: SnapshotTable, paths: list[str], base_path: str) -> DataFrame:
+    df = (table.spark.read.schema(_folder_schema(table.schema)).option("basePath", base_path)
+          .parquet(*paths))
+    return df.select(*[f.name for f in table.schema.fields])
+
+
 def read_fact(table: SnapshotTable) -> DataFrame:
     """All published versions of the fact, in schema order."""
     m = table.manifest()
     if m is None or not m["paths"]:
         return table.spark.createDataFrame([], table.schema)
-    df = table.spark.read.option("basePath", m["base_path"]).parquet(*m["paths"])
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+    return _read_fact_paths(table, m["paths"], m["base_path"])
 
 
 def _tag(run_ts: str) -> str:
@@ -109,14 +124,16 @@ def prior_state(marts: MartTables) -> DataFrame:
     m = marts.sales_fact.manifest()
     if not current:
         return marts.sales_fact.spark.createDataFrame([], marts.sales_fact.schema)
-    df = (marts.sales_fact.spark.read.option("basePath", m["base_path"]).parquet(*current))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                       for f in marts.sales_fact.schema.fields])
+    return _read_fact_paths(marts.sales_fact, current, m["base_path"])
 
 
 def materialize_staged_sales(spark: SparkSession, staged: DataFrame, root: str) -> tuple[DataFrame, str]:
-    """Write staged sales once for this run and read them back (lineage cut)."""
-    folder = f"{root}/_staging/stg_sales-{uuid.uuid4().hex[:12]}"
+    """Write staged sales once for this run and read them back (lineage cut).
+
+    The folder is published as the marts' staged-sales table when the run
+    completes, so analyses of staged sales read it instead of staging again.
+    """
+    folder = f"{root}/stg_sales/data/run-{uuid.uuid4().hex[:12]}"
     staged.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder), folder
 
@@ -160,12 +177,14 @@ def refresh_marts(spark: SparkSession, feeds: RawFeeds, marts: MartTables, run_t
                   sales_scale: int = 0, run_checks: bool = True) -> RunResult:
     """Run the marts once at ``run_ts`` (first build or incremental)."""
     staged = stage_feeds(feeds, sales_scale)
-    sales, _ = materialize_staged_sales(spark, staged.sales, marts.root)
+    sales, staged_folder = materialize_staged_sales(spark, staged.sales, marts.root)
     staged = StagedFeeds(sales, staged.stores, staged.features)
     date_dim, store_dim = publish_dimensions(marts, staged, run_ts)
     rows = plan_fact_run(marts, staged, date_dim, run_ts)
     folder = write_fact_run(marts, rows, run_ts)
     version = publish_fact_run(marts, folder, run_ts)
+    if marts.stg_sales is not None:
+        marts.stg_sales.publish([staged_folder], {"run_ts": run_ts})
     result = RunResult(run_ts, version)
     if run_checks:
         checks = check_marts(marts.date_dim.read(), marts.store_dim.read(), marts.fact())

@@ -20,6 +20,9 @@ SCALE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Partitioned writes with few partition values (is_current) keep one
+    # open file per value instead of sorting every task's rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -17,9 +17,37 @@ ADJUSTMENTS_TABLE = "sales_adjustment"
 LANDED_TABLE = "landed_lines"
 
 
+# A scan larger than this that yields fewer splits than the cluster has
+# cores is spread over all cores before the heavy per-row work.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def _size_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread_narrow_scan(spark: SparkSession, df: DataFrame, size_bytes: int) -> DataFrame:
+    """Spread a large scan that Parquet splits into fewer tasks than cores.
+
+    A file written as one row group is read by one task however large it is;
+    typing and partially aggregating its rows would then run on one core.
+    On a cluster, scans of many files already have many splits and this
+    returns the scan unchanged.  Filters and column pruning still reach the
+    scan below the round-robin repartition.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if size_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return spread_narrow_scan(spark, spark.read.parquet(path), _size_bytes(spark, path))
 
 
 @dataclass
