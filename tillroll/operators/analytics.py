@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.joins import attach_totals, broadcast_if_small
+from tillroll.operators.joins import attach_totals
 from tillroll.operators.reports import mean, total
 from tillroll.operators.scd2 import current_rows
 from tillroll.operators.staging import type_sales, type_stores
@@ -242,7 +242,7 @@ def factor_sales_regression(rpt: DataFrame, min_rows: int = 5) -> DataFrame:
     means = rows.groupBy("store_type").agg(
         F.count("*").alias("n"), F.avg("y").alias("m_y"),
         *[F.avg(f"x{i}").alias(f"m_{i}") for i in range(k)])
-    centred = rows.join(broadcast_if_small(means), "store_type").select(
+    centred = rows.join(means, "store_type").select(
         "store_type", (F.col("y") - F.col("m_y")).alias("cy"),
         *[(F.col(f"x{i}") - F.col(f"m_{i}")).alias(f"c{i}") for i in range(k)])
     moments = centred.groupBy("store_type").agg(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import date_key
-from tillroll.operators.joins import broadcast_if_small
 
 
 def audit_stamp(run_ts: str):
@@ -44,7 +43,7 @@ def store_dim(stg_sales: DataFrame, stg_stores: DataFrame, run_ts: str) -> DataF
     """
     ts = audit_stamp(run_ts)
     stores = stg_stores.select("store_id", "store_type", "store_size")
-    joined = store_dept_pairs(stg_sales).join(broadcast_if_small(stores), "store_id", "left")
+    joined = store_dept_pairs(stg_sales).join(stores, "store_id", "left")
     return joined.select("store_id", "dept_id", "store_type", "store_size",
                          ts.alias("insert_date"), ts.alias("update_date"))
 

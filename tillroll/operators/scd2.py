@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import record_hash, version_key
 from tillroll.operators.dimensions import audit_stamp
-from tillroll.operators.joins import broadcast_if_small
 
 KEY = schemas.FACT_KEY
 HASHED = KEY + ["weekly_sales"] + schemas.FACT_MEASURES
@@ -27,11 +26,11 @@ def fact_source(stg_sales: DataFrame, date_dim: DataFrame, features: DataFrame)
 
     Sales join the date dimension on the date (NULL dates match nothing; a
     date with two flags doubles its rows) and the one factors row of their
-    store and week, if any.  The dimension is bounded by the calendar, and is
-    broadcast once its size is checked.
+    store and week, if any.  The dimension is bounded by the calendar; Spark
+    broadcasts it after checking its size (see :mod:`tillroll.operators.joins`).
     """
     dates = date_dim.select(F.col("store_date").alias("sales_date"), "date_id")
-    dated = stg_sales.join(broadcast_if_small(dates), "sales_date", "inner")
+    dated = stg_sales.join(dates, "sales_date", "inner")
     factors = features.select("store_id", "sales_date", *schemas.FACT_MEASURES)
     enriched = dated.join(factors, ["store_id", "sales_date"], "left")
     return enriched.select(*KEY, "weekly_sales", *schemas.FACT_MEASURES,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import (parse_date, parse_flag, parse_integer, parse_number, trim_text)
 from tillroll.operators.dedup import latest_per_key
-from tillroll.operators.joins import broadcast_if_small
 
 
 def type_sales(raw: DataFrame, sales_scale: int = 0) -> DataFrame:
@@ -45,7 +44,7 @@ def adjust_measure(df: DataFrame, adjustments: DataFrame, keys: list[str],
     for k in keys:
         matchable = matchable & F.col(k).isNotNull()
     deltas = adjustments.where(matchable).groupBy(*keys).agg(F.sum(delta).alias("_delta"))
-    joined = df.join(broadcast_if_small(deltas), keys, "left")
+    joined = df.join(deltas, keys, "left")
     adjusted = (F.col(measure) + F.coalesce(F.col("_delta"), F.lit(0))).cast(kind)
     return joined.withColumn(measure, adjusted).select(*df.columns)
 
