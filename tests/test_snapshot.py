@@ -33,3 +33,23 @@ def test_concurrent_publish_is_refused(spark):
     a.publish([], {})
     b.publish([], {})
     assert a.version() == 2
+
+
+def test_staged_models_as_views(spark, feed_dir):
+    from tillroll.operators import staging
+    from tillroll.sources import tables
+    raw = tables.scan_source(spark, feed_dir, tables.STORES_TABLE)
+    tables.materialize_view(staging.stage_stores(raw), "stg_stores")
+    n = spark.sql("SELECT count(*) AS n FROM stg_stores WHERE store_id IS NOT NULL").first().n
+    assert n == staging.stage_stores(raw).where("store_id IS NOT NULL").count()
+
+
+def test_two_decimal_sales_scale(spark):
+    import datetime as dt
+    from tillroll import schemas
+    from tillroll.operators import staging
+    # Made-up raw rows for the test.
+    raw = spark.createDataFrame([("1", "1", "2020-01-03", "24924.505", "TRUE", "f.csv",
+                                  dt.datetime(2022, 3, 7))], schemas.SALES_RAW)
+    row = staging.stage_sales(raw, None, sales_scale=2).first()
+    assert str(row.weekly_sales) == "24924.51"

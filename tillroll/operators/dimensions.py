@@ -34,6 +34,13 @@ def store_dept_pairs(stg_sales: DataFrame) -> DataFrame:
     return stg_sales.select("store_id", "dept_id").distinct()
 
 
+def enrich_stores(pairs: DataFrame, stg_stores: DataFrame) -> DataFrame:
+    """Store and department pairs with their store's type and size (left join
+    on the store; a NULL store id matches nothing)."""
+    stores = stg_stores.select("store_id", "store_type", "store_size")
+    return pairs.join(stores, "store_id", "left")
+
+
 def store_dim(stg_sales: DataFrame, stg_stores: DataFrame, run_ts: str) -> DataFrame:
     """Type 1 store dimension at store and department grain.
 
@@ -42,8 +49,7 @@ def store_dim(stg_sales: DataFrame, stg_stores: DataFrame, run_ts: str) -> DataF
     the audit stamps are this run's for every row.
     """
     ts = audit_stamp(run_ts)
-    stores = stg_stores.select("store_id", "store_type", "store_size")
-    joined = store_dept_pairs(stg_sales).join(stores, "store_id", "left")
+    joined = enrich_stores(store_dept_pairs(stg_sales), stg_stores)
     return joined.select("store_id", "dept_id", "store_type", "store_size",
                          ts.alias("insert_date"), ts.alias("update_date"))
 

@@ -21,18 +21,29 @@ KEY = schemas.FACT_KEY
 HASHED = KEY + ["weekly_sales"] + schemas.FACT_MEASURES
 
 
+def lookup_date_key(stg_sales: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Sales with their ``date_id``: an inner join on the date, so NULL dates
+    match nothing and a date with two flags doubles its rows."""
+    dates = date_dim.select(F.col("store_date").alias("sales_date"), "date_id")
+    return stg_sales.join(dates, "sales_date", "inner")
+
+
+def enrich_features(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Sales with the nine factors of their store and week (left join on
+    store and date; all NULL when the week has no factors row)."""
+    factors = features.select("store_id", "sales_date", *schemas.FACT_MEASURES)
+    return sales.join(factors, ["store_id", "sales_date"], "left")
+
+
 def fact_source(stg_sales: DataFrame, date_dim: DataFrame, features: DataFrame) -> DataFrame:
     """Desired state of the fact: key, sales, the nine factors and a change hash.
 
-    Sales join the date dimension on the date (NULL dates match nothing; a
-    date with two flags doubles its rows) and the one factors row of their
-    store and week, if any.  The dimension is bounded by the calendar; Spark
-    broadcasts it after checking its size (see :mod:`tillroll.operators.joins`).
+    ``features`` holds one row per store and week (see
+    :func:`tillroll.operators.staging.latest_features`).  The date dimension
+    is bounded by the calendar; Spark broadcasts it after checking its size
+    (see :mod:`tillroll.operators.joins`).
     """
-    dates = date_dim.select(F.col("store_date").alias("sales_date"), "date_id")
-    dated = stg_sales.join(dates, "sales_date", "inner")
-    factors = features.select("store_id", "sales_date", *schemas.FACT_MEASURES)
-    enriched = dated.join(factors, ["store_id", "sales_date"], "left")
+    enriched = enrich_features(lookup_date_key(stg_sales, date_dim), features)
     return enriched.select(*KEY, "weekly_sales", *schemas.FACT_MEASURES,
                            record_hash(HASHED).alias("record_hash"))
 

@@ -50,6 +50,13 @@ def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread_narrow_scan(spark, spark.read.parquet(path), _size_bytes(spark, path))
 
 
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a model as a temporary view for SQL users; the view follows
+    its sources, so it is never stale and never stored."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 @dataclass
 class RawFeeds:
     """The raw tables one run of the marts reads."""
