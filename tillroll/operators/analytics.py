@@ -228,35 +228,33 @@ def _cholesky_solve(df: DataFrame, k: int) -> DataFrame:
 def factor_sales_regression(rpt: DataFrame, min_rows: int = 5) -> DataFrame:
     """Ordinary least squares of weekly sales on the four factors, per store type.
 
-    Two aggregation passes compute, per type, the means and then the centred
-    cross-products (numerically stable sufficient statistics).  The small
-    normal-equation system of each type is then solved by a Cholesky
-    factorisation written as column expressions, so no row leaves the JVM.
-    Coefficients are NULL below ``min_rows`` observations or when the fit is
-    not unique.
+    One grouped aggregation computes, per type, the means and the population
+    covariances of factors and sales (Spark's covariance aggregates are
+    numerically stable and merge partial results across partitions).  The
+    centred normal equations ``Cov(X) b = Cov(X, y)`` of each type are then
+    solved by a Cholesky factorisation written as column expressions, so no
+    row leaves the JVM.  Coefficients are NULL below ``min_rows``
+    observations or when the fit is not unique.
     """
     k = len(FACTORS)
     rows = _complete(rpt, ["store_type", "weekly_sales"] + FACTORS).select(
         "store_type", F.col("weekly_sales").cast("double").alias("y"),
         *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(FACTORS)])
-    means = rows.groupBy("store_type").agg(
+    moments = rows.groupBy("store_type").agg(
         F.count("*").alias("n"), F.avg("y").alias("m_y"),
-        *[F.avg(f"x{i}").alias(f"m_{i}") for i in range(k)])
-    centred = rows.join(means, "store_type").select(
-        "store_type", (F.col("y") - F.col("m_y")).alias("cy"),
-        *[(F.col(f"x{i}") - F.col(f"m_{i}")).alias(f"c{i}") for i in range(k)])
-    moments = centred.groupBy("store_type").agg(
-        *[F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"c_{i}_{j}")
-          for i in range(k) for j in range(i, k)],
-        *[F.sum(F.col(f"c{i}") * F.col("cy")).alias(f"c_{i}_y") for i in range(k)])
-    solved = _cholesky_solve(moments.join(means, "store_type"), k)
+        *[F.avg(f"x{i}").alias(f"m_{i}") for i in range(k)],
+        *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c_{i}_{j}") for i in range(k) for j in range(i, k)],
+        *[F.covar_pop(f"x{i}", "y").alias(f"c_{i}_y") for i in range(k)])
+    solved = _cholesky_solve(moments, k)
     fit = F.col("_ok") & (F.col("n") >= min_rows)
     intercept = F.col("m_y") - sum((F.col(f"b_{i}") * F.col(f"m_{i}") for i in range(k)), F.lit(0.0))
     terms = [(_TERMS[0], intercept)] + [(FACTORS[i], F.col(f"b_{i}")) for i in range(k)]
-    parts = [solved.select("store_type", F.lit(name).alias("term"),
-                           F.when(fit, value).cast("double").alias("coefficient"),
-                           F.col("n").cast("bigint").alias("n")) for name, value in terms]
-    return reduce(DataFrame.unionByName, parts)
+    coefficients = F.array(*[F.struct(F.lit(name).alias("term"),
+                                      F.when(fit, value).cast("double").alias("coefficient"))
+                             for name, value in terms])
+    return (solved.select("store_type", F.col("n").cast("bigint").alias("n"),
+                          F.explode(coefficients).alias("_t"))
+            .select("store_type", "_t.term", "_t.coefficient", "n"))
 
 
 def approx_distinct_pairs_by_week(stg_sales: DataFrame, rsd: float = 0.01) -> DataFrame:
