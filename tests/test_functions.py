@@ -102,3 +102,15 @@ def test_currency_full(spark):
     row = df.select(currency_full("a").alias("a"), currency_full("b").alias("b"),
                     currency_full("c").alias("c")).first()
     assert (row.a, row.b, row.c) == ("$24,925.00", "$-3.00", "")
+
+
+def test_unparseable_sales_date_fails_the_job(spark):
+    import datetime as dt
+    from tillroll import schemas
+    from tillroll.operators import staging
+    # Made-up raw rows for the test: the second date is junk.
+    raw = spark.createDataFrame([("1", "1", "2020-01-03", "10", "FALSE", "f.csv", dt.datetime(2022, 3, 7)),
+                                 ("1", "2", "junk", "10", "FALSE", "f.csv", dt.datetime(2022, 3, 7))],
+                                schemas.SALES_RAW)
+    with pytest.raises(Exception, match="(?i)date|parse"):
+        staging.stage_sales(raw).collect()
