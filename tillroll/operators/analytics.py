@@ -296,3 +296,31 @@ def top_departments(rpt: DataFrame, min_share: float = 0.03) -> DataFrame:
     shares = attach_totals(grouped, totals).select(
         "dept_id", (F.col("_s").cast("double") / F.col("_t").cast("double")).alias("est_share"))
     return shares.where(F.col("est_share") >= min_share)
+
+
+def store_week_totals(stg_sales: DataFrame) -> DataFrame:
+    """Sales per store and week over staged sales, with the number of staged
+    department rows (NULL sales and NULL departments included)."""
+    rows = _complete(stg_sales, ["store_id", "sales_date"])
+    return rows.groupBy("store_id", "sales_date").agg(
+        total().alias("weekly_sales"), F.count("*").cast("bigint").alias("dept_count"))
+
+
+def sales_year_over_year(stg_sales: DataFrame) -> DataFrame:
+    """Each department-week against the same department 52 weeks (364 days)
+    earlier, so holiday weeks meet their own week of the previous year.
+
+    The earlier week is found with a range frame of exactly 364 days back
+    over the department's series; it is NULL when that week is absent.
+    """
+    rows = _complete(stg_sales, schemas.SALES_KEY)
+    day = F.unix_date("sales_date")
+    w = Window.partitionBy("store_id", "dept_id").orderBy(day).rangeBetween(-364, -364)
+    prev = F.max("weekly_sales").over(w)
+    out = rows.select("store_id", "dept_id", "sales_date", "weekly_sales",
+                      prev.alias("prev_year_sales"))
+    return out.withColumn(
+        "change", (F.col("weekly_sales") - F.col("prev_year_sales")).cast("decimal(19,0)")
+    ).withColumn(
+        "pct_change", F.try_divide(F.col("change").cast("double"),
+                                   F.abs(F.col("prev_year_sales")).cast("double")))

@@ -349,3 +349,11 @@ def weekly_sales_forecast(spark, feed_dir):
 def store_clusters(spark, feed_dir):
     from tillroll.operators import clusters
     return clusters.store_clusters(_staged_sales(spark, feed_dir), k=3)
+
+
+def store_week_totals(spark, feed_dir):
+    return analytics.store_week_totals(_staged_sales(spark, feed_dir))
+
+
+def sales_year_over_year(spark, feed_dir):
+    return analytics.sales_year_over_year(_staged_sales(spark, feed_dir))

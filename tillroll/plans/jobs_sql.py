@@ -439,3 +439,13 @@ SELECT * FROM sh WHERE est_share >= 0.03""".replace("done AS (SELECT 1)\n,", "do
 STORE_WEEK_TOTALS = _STAGED + f"""
 SELECT store_id, sales_date, {_TOTAL}, count(*) AS dept_count FROM sales2
 WHERE store_id IS NOT NULL AND sales_date IS NOT NULL GROUP BY store_id, sales_date"""
+ORACLE["store_week_totals"] = STORE_WEEK_TOTALS
+ORACLE["sales_year_over_year"] = _STAGED + """
+SELECT s.store_id, s.dept_id, s.sales_date, s.weekly_sales, p.weekly_sales AS prev_year_sales,
+       CAST(s.weekly_sales - p.weekly_sales AS DECIMAL(19,0)) AS change,
+       CASE WHEN p.weekly_sales = 0 THEN NULL
+            ELSE CAST(s.weekly_sales - p.weekly_sales AS DOUBLE) / abs(CAST(p.weekly_sales AS DOUBLE))
+       END AS pct_change
+FROM sales2 s LEFT JOIN sales2 p ON p.store_id = s.store_id AND p.dept_id = s.dept_id
+  AND p.sales_date = s.sales_date - INTERVAL 364 DAY
+WHERE s.store_id IS NOT NULL AND s.dept_id IS NOT NULL AND s.sales_date IS NOT NULL"""
