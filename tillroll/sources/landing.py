@@ -82,9 +82,23 @@ def parse_landed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
                        *out, reason.alias("reason"))
 
 
-def loaded_file_names(raw: DataFrame) -> DataFrame:
-    """Distinct file names already in a raw table (one compressed column)."""
-    return raw.select("source_file_name").distinct()
+_LEDGERS = "file_ledgers"
+
+
+def loaded_file_names(raw: SnapshotTable) -> DataFrame:
+    """Distinct file names already in a raw table.
+
+    Every load records the names it appended in a small ledger folder that
+    is published together with the data, so this reads one row per loaded
+    file.  A table adopted without ledgers is read once, one compressed
+    column, and its names become the first ledger at the next load.
+    """
+    ledgers = raw.meta().get(_LEDGERS)
+    if ledgers is None:
+        return raw.read().select("source_file_name").distinct()
+    if not ledgers:
+        return raw.spark.createDataFrame([], "source_file_name string")
+    return raw.spark.read.schema("source_file_name string").parquet(*ledgers)
 
 
 @dataclass
@@ -96,12 +110,21 @@ class IngestResult:
 
 def _publish(raw: SnapshotTable, quarantine: SnapshotTable | None, accepted: DataFrame,
              rejected: DataFrame, tag: str) -> IngestResult:
+    """Quarantine rejects, then write the rows and their file-name ledger and
+    publish both in one manifest: the load's single commit point."""
     spark = raw.spark
     if quarantine is not None:
         quarantine.append(rejected.select(*[f.name for f in schemas.REJECTS.fields]), tag)
-    version, folder = raw.append(accepted, tag)
+    meta = raw.meta()
+    ledgers = meta.get(_LEDGERS)
+    if ledgers is None:
+        seed = raw.read().select("source_file_name").distinct()
+        ledgers = [raw.write_folder(seed, "ledger-seed")]
+    folder = raw.write_folder(accepted, tag)
     appended = spark.read.schema(raw.schema).parquet(folder) if raw.schema else \
         spark.read.parquet(folder)
+    ledger = raw.write_folder(appended.select("source_file_name").distinct(), f"ledger-{tag}")
+    version = raw.publish(raw.paths() + [folder], {**meta, _LEDGERS: ledgers + [ledger]})
     return IngestResult(appended, rejected, version)
 
 
@@ -109,7 +132,7 @@ def ingest_landed_lines(lines: DataFrame, feed: Feed, raw: SnapshotTable,
                         quarantine: SnapshotTable | None, load_ts: str) -> IngestResult:
     """Append the feed's landed files that are not loaded yet to ``raw``."""
     parsed = parse_landed_lines(lines, feed)
-    fresh = parsed.join(loaded_file_names(raw.read()), "source_file_name", "left_anti")
+    fresh = parsed.join(loaded_file_names(raw), "source_file_name", "left_anti")
     ts = F.lit(load_ts).cast("timestamp_ntz")
     accepted = fresh.where(F.col("reason").isNull()).select(
         *feed.fields, "source_file_name", ts.alias("load_ts"))
@@ -131,7 +154,7 @@ def ingest_csv_files(spark: SparkSession, folder: str, feed: Feed, raw: Snapshot
              .option("columnNameOfCorruptRecord", "_corrupt").csv(folder)
              .select("*", F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_name").alias("source_file_name")))
-    fresh = files.join(loaded_file_names(raw.read()), "source_file_name", "left_anti")
+    fresh = files.join(loaded_file_names(raw), "source_file_name", "left_anti")
     reason = F.when(F.col("_corrupt").isNotNull(), F.lit("field_count"))
     if feed.date_field:
         reason = reason.when(~valid_iso_date(F.col(feed.date_field)), F.lit("bad_date"))
