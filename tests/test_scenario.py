@@ -124,3 +124,58 @@ def test_store_changes_are_type1(spark):
     raw = feeds(spark, {1, 2}, False).stores
     rows = [tuple(r) for r in analytics.store_attribute_changes(raw).collect()]
     assert rows == [(2, _ts(2), "B", "A", 90000, 95000)]
+
+
+def _one_run(spark, sales_rows, guard=False, marts=None, run_ts="2024-02-01 00:00:00"):
+    base = feeds(spark, {1}, False)
+    sales = spark.createDataFrame(sales_rows, schemas.SALES_RAW)
+    marts = marts or MartTables.at(spark, fresh_folder(spark, "fault"))
+    result = refresh_marts(spark, RawFeeds(sales, base.stores, base.features, base.adjustments),
+                           marts, run_ts, guard_duplicate_keys=guard)
+    return marts, result
+
+
+def _load1_sales(extra=(), drop_store=None):
+    rows = [(s, d, day, v, f, "load1_" + name, _ts(1))
+            for (load, name, s, d, day, v, f) in SALES if load == 1 and s != drop_store]
+    return rows + list(extra)
+
+
+def test_unparseable_store_id_is_reported_and_inserted_each_run(spark):
+    extra = [("x", "1", "2010-02-05", "5", "FALSE", "load1_c.csv", _ts(1))]
+    marts, result = _one_run(spark, _load1_sales(extra))
+    failed = {(c["table_name"], c["column_name"]): c["failures"] for c in result.failed_checks}
+    assert failed == {("store_dim", "store_id"): 1, ("sales_fact", "store_id"): 1}
+    _, _ = _one_run(spark, _load1_sales(extra), marts=marts, run_ts="2024-02-02 00:00:00")
+    nulls = marts.fact().where("store_id IS NULL").collect()
+    assert len(nulls) == 2 and all(r.fact_row_id is None and r.is_current for r in nulls)
+
+
+def test_null_date_reaches_the_date_dimension_but_not_the_fact(spark):
+    extra = [("1", "3", None, "5", "FALSE", "load1_c.csv", _ts(1))]
+    marts, result = _one_run(spark, _load1_sales(extra))
+    assert marts.date_dim.read().where("store_date IS NULL").count() == 1
+    assert marts.fact().where("store_id = 1 AND dept_id = 3").count() == 0
+    failed = {(c["table_name"], c["column_name"]) for c in result.failed_checks}
+    assert failed == {("date_dim", "date_id"), ("date_dim", "store_date")}
+
+
+def test_conflicting_flags_double_the_date_unless_guarded(spark):
+    rows = [r if not (r[0] == "2" and r[2] == "2010-02-05") else r[:4] + ("TRUE",) + r[5:]
+            for r in _load1_sales()]
+    marts, result = _one_run(spark, rows)
+    assert marts.date_dim.read().count() == 4
+    assert {(c["table_name"], c["test"]) for c in result.failed_checks} == {("date_dim", "unique")}
+    from tillroll.plans.marts import DuplicateFactKeys
+    with pytest.raises(DuplicateFactKeys):
+        _one_run(spark, rows, guard=True)
+
+
+def test_vanished_key_stays_current_but_leaves_the_reports(spark):
+    marts, _ = _one_run(spark, _load1_sales())
+    _one_run(spark, _load1_sales(drop_store="3"), marts=marts, run_ts="2024-02-02 00:00:00")
+    fact = marts.fact()
+    assert fact.where("store_id = 3 AND is_current").count() == 1
+    rpt = reports.reporting_dataset(fact, marts.date_dim.read(), marts.store_dim.read())
+    assert rpt.where("store_id = 3").count() == 0
+    assert reports.scd_summary(fact, marts.store_dim.read()).first().current_fact_rows == 5

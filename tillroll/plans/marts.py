@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import dimensions, scd2, staging
-from tillroll.operators.quality import check_marts
+from tillroll.operators.quality import check_marts, check_unique
 from tillroll.sources.snapshot import SnapshotTable
 from tillroll.sources.tables import RawFeeds
 
@@ -146,13 +146,27 @@ def publish_dimensions(marts: MartTables, staged: StagedFeeds, run_ts: str) -> t
     return marts.date_dim.read(), marts.store_dim.read()
 
 
+class DuplicateFactKeys(ValueError):
+    """The desired fact state holds a complete key more than once."""
+
+
 def plan_fact_run(marts: MartTables, staged: StagedFeeds, date_dim: DataFrame,
-                  run_ts: str) -> DataFrame:
-    """Rows of this run's fact folder (closed now, or current afterwards)."""
+                  run_ts: str, guard_duplicate_keys: bool = False) -> DataFrame:
+    """Rows of this run's fact folder (closed now, or current afterwards).
+
+    A date loaded with both holiday flags has two date-dimension rows and so
+    doubles its sales in the desired state.  By default that is versioned as
+    it is (the uniqueness check reports the date); with
+    ``guard_duplicate_keys`` the run stops before writing anything.
+    """
     last = marts.sales_fact.meta().get("run_ts")
     if last is not None and run_ts <= last:
         raise ValueError(f"run time {run_ts} must be later than the last published run {last}")
     source = scd2.fact_source(staged.sales, date_dim, staging.latest_features(staged.features))
+    if guard_duplicate_keys:
+        repeated = check_unique(source, schemas.FACT_KEY).limit(5).collect()
+        if repeated:
+            raise DuplicateFactKeys(f"fact keys occur more than once: {repeated}")
     return scd2.plan_versions(prior_state(marts), source, run_ts)
 
 
@@ -177,7 +191,7 @@ def publish_fact_run(marts: MartTables, folder: str, run_ts: str, meta: dict | N
 
 def refresh_marts(spark: SparkSession, feeds: RawFeeds, marts: MartTables, run_ts: str,
                   sales_scale: int = 0, run_checks: bool = True,
-                  meta: dict | None = None) -> RunResult:
+                  meta: dict | None = None, guard_duplicate_keys: bool = False) -> RunResult:
     """Run the marts once at ``run_ts`` (first build or incremental).
 
     ``meta`` is recorded with the published fact version (for example the
@@ -187,7 +201,7 @@ def refresh_marts(spark: SparkSession, feeds: RawFeeds, marts: MartTables, run_t
     sales, staged_folder = materialize_staged_sales(spark, staged.sales, marts.root)
     staged = StagedFeeds(sales, staged.stores, staged.features)
     date_dim, store_dim = publish_dimensions(marts, staged, run_ts)
-    rows = plan_fact_run(marts, staged, date_dim, run_ts)
+    rows = plan_fact_run(marts, staged, date_dim, run_ts, guard_duplicate_keys)
     folder = write_fact_run(marts, rows, run_ts)
     version = publish_fact_run(marts, folder, run_ts, meta)
     if marts.stg_sales is not None:
