@@ -5,7 +5,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tillroll.session import build_session, work_root  # noqa: E402
+from tillroll.session import build_session, work_root
 
 
 def data_root() -> str:

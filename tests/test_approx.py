@@ -2,7 +2,6 @@
 against a direct least-squares solve."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import analytics

@@ -13,6 +13,7 @@ from tillroll.plans.marts import MartTables, refresh_marts
 from tillroll.session import fresh_folder
 from tillroll.sources.tables import RawFeeds
 
+# Made-up feeds for the test, small enough to work every result out by hand.
 SALES = [  # load, file, store, dept, date, sales, flag
     (1, "a.csv", "1", "1", "2010-02-05", "100.50", "FALSE"),
     (1, "a.csv", "1", "1", "2010-02-12", "200.49", "true"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll import schemas
 from tillroll.functions import date_key
 
 
@@ -52,12 +51,3 @@ def store_dim(stg_sales: DataFrame, stg_stores: DataFrame, run_ts: str) -> DataF
     joined = enrich_stores(store_dept_pairs(stg_sales), stg_stores)
     return joined.select("store_id", "dept_id", "store_type", "store_size",
                          ts.alias("insert_date"), ts.alias("update_date"))
-
-
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select and cast to a declared schema, in its column order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-DATE_DIM_SCHEMA = schemas.DATE_DIM
-STORE_DIM_SCHEMA = schemas.STORE_DIM
