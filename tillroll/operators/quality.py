@@ -122,16 +122,19 @@ def check_scd2_integrity(fact: DataFrame, key: list[str] = schemas.FACT_KEY) ->
     for k in key:
         cond = cond & F.col(k).isNotNull()
     rows = fact.where(cond)
-    one_current = (rows.groupBy(*key).agg(F.count_if("is_current").alias("n"))
-                   .agg(F.count_if(F.col("n") != 1).alias("violations")))
+    open_mismatch = ((F.col("is_current") & F.col("vrsn_end_date").isNotNull())
+                     | (~F.col("is_current") & F.col("vrsn_end_date").isNull()))
+    ends_early = (F.col("vrsn_end_date").isNotNull()
+                  & (F.col("vrsn_end_date") <= F.col("vrsn_start_date")))
+    per_key = rows.groupBy(*key).agg(F.count_if("is_current").alias("n"),
+                                     F.count_if(open_mismatch).alias("oic"),
+                                     F.count_if(ends_early).alias("eas"))
+    shape = per_key.agg(F.count_if(F.col("n") != 1).alias("one"),
+                        F.coalesce(F.sum("oic"), F.lit(0)).alias("oic"),
+                        F.coalesce(F.sum("eas"), F.lit(0)).alias("eas"))
     unique_ids = (rows.where(F.col("fact_row_id").isNotNull()).groupBy("fact_row_id")
                   .agg(F.count("*").alias("n"))
                   .agg(F.count_if(F.col("n") > 1).alias("violations")))
-    shape = rows.agg(
-        F.count_if((F.col("is_current") & F.col("vrsn_end_date").isNotNull())
-                   | (~F.col("is_current") & F.col("vrsn_end_date").isNull())).alias("oic"),
-        F.count_if(F.col("vrsn_end_date").isNotNull()
-                   & (F.col("vrsn_end_date") <= F.col("vrsn_start_date"))).alias("eas"))
     starts = rows.select(*key, F.col("vrsn_start_date").alias("vrsn_end_date")).distinct()
     unchained = (rows.where(~F.col("is_current") & F.col("vrsn_end_date").isNotNull())
                  .join(starts, key + ["vrsn_end_date"], "left_anti")
@@ -141,7 +144,7 @@ def check_scd2_integrity(fact: DataFrame, key: list[str] = schemas.FACT_KEY) ->
         return df.select(F.lit(rule).alias("rule"), F.col(col).cast("bigint").alias("violations"))
 
     return reduce(DataFrame.unionByName, [
-        labelled("one_current_per_key", one_current),
+        labelled("one_current_per_key", shape, "one"),
         labelled("unique_row_id", unique_ids),
         labelled("open_iff_current", shape, "oic"),
         labelled("end_after_start", shape, "eas"),
