@@ -79,3 +79,15 @@ def test_merge_upsert_replaces_and_adds(spark):
     got = sorted(map(tuple, scd2.merge_upsert(t, c).collect()), key=repr)
     assert got == sorted([("a", 1), (None, 3), ("b", 20), ("c", 30), (None, 40)], key=repr)
     assert dt.date(2020, 1, 3)
+
+
+def test_incremental_keeps_history_and_matches_two_part_storage(spark):
+    rng = random.Random(11)
+    fact1 = scd2.scd2_initial(random_source(spark, rng, 40), RUN1)
+    second, third = random_source(spark, rng, 40), random_source(spark, rng, 40)
+    fact2 = scd2.scd2_incremental(fact1, second, RUN2)
+    fact3 = scd2.scd2_incremental(fact2, third, "2024-01-03 00:00:00")
+    closed2 = rows(fact2.where("NOT is_current"))
+    assert set(closed2) <= set(rows(fact3))
+    live = scd2.plan_versions(fact2.where("is_current"), third, "2024-01-03 00:00:00")
+    assert rows(fact3) == sorted(closed2 + rows(live), key=repr)

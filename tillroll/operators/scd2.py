@@ -158,6 +158,19 @@ def plan_versions(current: DataFrame, source: DataFrame, run_ts: str,
     )
 
 
+def scd2_incremental(fact: DataFrame, source: DataFrame, run_ts: str,
+                     key: list[str] = KEY) -> DataFrame:
+    """The whole fact after one incremental run, as a DataFrame.
+
+    Closed versions pass through untouched; the live rows are versioned
+    against ``source`` by :func:`plan_versions`.  The marts pipeline stores
+    the two parts in separate folders instead, so closed history is never
+    rewritten.
+    """
+    live = plan_versions(current_rows(fact, True), source, run_ts, key)
+    return current_rows(fact, False).select(*schemas.FACT_COLUMNS).unionByName(live)
+
+
 def current_rows(fact: DataFrame, current: bool = True) -> DataFrame:
     """Current (or, with ``current=False``, closed) versions."""
     return fact.where(F.col("is_current") == F.lit(current))

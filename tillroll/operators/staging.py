@@ -68,11 +68,16 @@ def type_stores(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_stores(typed: DataFrame) -> DataFrame:
+    """One row per parsed store id: latest load, then the greatest file name,
+    then the greatest type and size (NULL last)."""
+    return latest_per_key(typed, ["store_id"],
+                          ["load_ts", "source_file_name", "store_type", "store_size"])
+
+
 def stage_stores(raw: DataFrame) -> DataFrame:
     """One row per parsed store id, latest load winning (overwrite semantics)."""
-    staged = latest_per_key(type_stores(raw), ["store_id"],
-                            ["load_ts", "source_file_name", "store_type", "store_size"])
-    return staged.select(*[f.name for f in schemas.STG_STORES.fields])
+    return latest_stores(type_stores(raw)).select(*[f.name for f in schemas.STG_STORES.fields])
 
 
 def stage_features(raw: DataFrame) -> DataFrame:
