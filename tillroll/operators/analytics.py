@@ -324,3 +324,27 @@ def sales_year_over_year(stg_sales: DataFrame) -> DataFrame:
     ).withColumn(
         "pct_change", F.try_divide(F.col("change").cast("double"),
                                    F.abs(F.col("prev_year_sales")).cast("double")))
+
+
+def markdown_lift(rpt: DataFrame) -> DataFrame:
+    """Mean weekly sales of detail rows with a reported markdown against rows
+    without it, per store type and markdown column, in one aggregation pass.
+
+    ``lift`` is ``mean_with / mean_without - 1``, NULL when either mean is
+    missing or the mean without is 0.
+    """
+    rows = _complete(rpt, ["store_type", "weekly_sales"])
+    marks = [f"markdown{i}" for i in range(1, 6)]
+    aggs = []
+    for m in marks:
+        has = F.col(m).isNotNull()
+        aggs += [F.count_if(has).alias(f"{m}_n"),
+                 mean(F.when(has, F.col("weekly_sales"))).alias(f"{m}_with"),
+                 mean(F.when(~has, F.col("weekly_sales"))).alias(f"{m}_without")]
+    g = rows.groupBy("store_type").agg(*aggs)
+    per_mark = F.array(*[F.struct(F.lit(m).alias("markdown"),
+                                  F.col(f"{m}_n").cast("bigint").alias("weeks_with"),
+                                  F.col(f"{m}_with").alias("mean_with"),
+                                  F.col(f"{m}_without").alias("mean_without")) for m in marks])
+    out = g.select("store_type", F.explode(per_mark).alias("_m")).select("store_type", "_m.*")
+    return out.withColumn("lift", F.try_divide(F.col("mean_with"), F.col("mean_without")) - 1)

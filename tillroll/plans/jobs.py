@@ -357,3 +357,7 @@ def store_week_totals(spark, feed_dir):
 
 def sales_year_over_year(spark, feed_dir):
     return analytics.sales_year_over_year(_staged_sales(spark, feed_dir))
+
+
+def markdown_lift(spark, feed_dir):
+    return analytics.markdown_lift(_rpt(spark, feed_dir))

@@ -449,3 +449,18 @@ SELECT s.store_id, s.dept_id, s.sales_date, s.weekly_sales, p.weekly_sales AS pr
 FROM sales2 s LEFT JOIN sales2 p ON p.store_id = s.store_id AND p.dept_id = s.dept_id
   AND p.sales_date = s.sales_date - INTERVAL 364 DAY
 WHERE s.store_id IS NOT NULL AND s.dept_id IS NOT NULL AND s.sales_date IS NOT NULL"""
+ORACLE["markdown_lift"] = REPORT_DATASET + ",\nr AS (SELECT * FROM rpt WHERE store_type IS NOT NULL AND weekly_sales IS NOT NULL)\n" + \
+    " UNION ALL ".join(f"""
+SELECT store_type, 'markdown{i}' AS markdown,
+       count(*) FILTER (WHERE markdown{i} IS NOT NULL) AS weeks_with,
+       CAST(sum(weekly_sales) FILTER (WHERE markdown{i} IS NOT NULL) AS DOUBLE)
+         / count(*) FILTER (WHERE markdown{i} IS NOT NULL) AS mean_with,
+       CAST(sum(weekly_sales) FILTER (WHERE markdown{i} IS NULL) AS DOUBLE)
+         / count(*) FILTER (WHERE markdown{i} IS NULL) AS mean_without,
+       CASE WHEN sum(weekly_sales) FILTER (WHERE markdown{i} IS NULL) = 0 THEN NULL
+            ELSE (CAST(sum(weekly_sales) FILTER (WHERE markdown{i} IS NOT NULL) AS DOUBLE)
+                  / count(*) FILTER (WHERE markdown{i} IS NOT NULL))
+               / (CAST(sum(weekly_sales) FILTER (WHERE markdown{i} IS NULL) AS DOUBLE)
+                  / count(*) FILTER (WHERE markdown{i} IS NULL)) - 1 END AS lift
+FROM r GROUP BY store_type""" for i in range(1, 6))
+ORACLE["markdown_lift"] = ORACLE["markdown_lift"].replace("done AS (SELECT 1)\n,", "done AS (SELECT 1),")
