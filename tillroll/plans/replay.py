@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -73,22 +74,36 @@ def input_fingerprint(spark: SparkSession, feed_dir: str, runs: list[ScheduledRu
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:24]
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(root: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(root, threading.Lock())
+
+
 def replay_marts(spark: SparkSession, feed_dir: str, runs: list[ScheduledRun],
                  sales_scale: int = 0, root: str | None = None) -> MartTables:
-    """Marts after ``runs`` over the feeds in ``feed_dir``, building what is missing."""
+    """Marts after ``runs`` over the feeds in ``feed_dir``, building what is missing.
+
+    Jobs of one application that need the same marts at the same time wait
+    for one another, and all but the first find them published.
+    """
     if root is None:
         key = input_fingerprint(spark, feed_dir, runs, sales_scale)
         root = f"{work_root(spark)}/tillroll/replays/{key}"
-    marts = MartTables.at(spark, root, sales_scale)
-    done = marts.sales_fact.meta().get("runs", [])
-    planned = [r.run_ts for r in runs]
-    if done != planned[:len(done)]:
-        raise RuntimeError(f"{root} holds runs {done}, not a prefix of {planned}")
-    for run in runs[len(done):]:
-        feeds = tables.read_feeds(spark, feed_dir)
-        if run.loaded_before:
-            feeds = feeds.loaded_before(run.loaded_before)
-        refresh_marts(spark, feeds, marts, run.run_ts, sales_scale)
+    with _lock_for(root):
+        marts = MartTables.at(spark, root, sales_scale)
+        done = marts.sales_fact.meta().get("runs", [])
+        planned = [r.run_ts for r in runs]
+        if done != planned[:len(done)]:
+            raise RuntimeError(f"{root} holds runs {done}, not a prefix of {planned}")
+        for run in runs[len(done):]:
+            feeds = tables.read_feeds(spark, feed_dir)
+            if run.loaded_before:
+                feeds = feeds.loaded_before(run.loaded_before)
+            refresh_marts(spark, feeds, marts, run.run_ts, sales_scale)
     return marts
 
 
