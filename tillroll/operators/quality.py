@@ -150,3 +150,21 @@ def check_scd2_integrity(fact: DataFrame, key: list[str] = schemas.FACT_KEY) ->
         labelled("end_after_start", shape, "eas"),
         labelled("chained", unchained),
     ])
+
+
+def store_feed_gaps(stg_sales: DataFrame, stg_stores: DataFrame) -> DataFrame:
+    """Stores the two feeds disagree on.
+
+    ``no_sales``: a store of the store feed that no staged sales row names;
+    ``no_attributes``: a store with staged sales but no row in the store feed,
+    with the number of its staged sales rows (its facts get NULL type and
+    size).  NULL store ids are left out: they never match anyway.
+    """
+    sold = (stg_sales.where(F.col("store_id").isNotNull()).groupBy("store_id")
+            .agg(F.count("*").cast("bigint").alias("sales_rows")))
+    known = stg_stores.where(F.col("store_id").isNotNull()).select("store_id").distinct()
+    no_sales = known.join(sold, "store_id", "left_anti").select(
+        "store_id", F.lit("no_sales").alias("issue"), F.lit(0).cast("bigint").alias("sales_rows"))
+    no_attributes = sold.join(known, "store_id", "left_anti").select(
+        "store_id", F.lit("no_attributes").alias("issue"), "sales_rows")
+    return no_sales.unionByName(no_attributes)

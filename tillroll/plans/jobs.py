@@ -361,3 +361,7 @@ def sales_year_over_year(spark, feed_dir):
 
 def markdown_lift(spark, feed_dir):
     return analytics.markdown_lift(_rpt(spark, feed_dir))
+
+
+def store_feed_gaps(spark, feed_dir):
+    return quality.store_feed_gaps(_staged_sales(spark, feed_dir), stage_stores(spark, feed_dir))

@@ -464,3 +464,12 @@ SELECT store_type, 'markdown{i}' AS markdown,
                   / count(*) FILTER (WHERE markdown{i} IS NULL)) - 1 END AS lift
 FROM r GROUP BY store_type""" for i in range(1, 6))
 ORACLE["markdown_lift"] = ORACLE["markdown_lift"].replace("done AS (SELECT 1)\n,", "done AS (SELECT 1),")
+ORACLE["store_feed_gaps"] = _STAGED + """,
+sold AS (SELECT store_id, count(*) AS sales_rows FROM sales2 WHERE store_id IS NOT NULL
+         GROUP BY store_id),
+known AS (SELECT DISTINCT store_id FROM stores2 WHERE store_id IS NOT NULL)
+SELECT store_id, 'no_sales' AS issue, CAST(0 AS BIGINT) AS sales_rows FROM known
+WHERE store_id NOT IN (SELECT store_id FROM sold)
+UNION ALL
+SELECT store_id, 'no_attributes', sales_rows FROM sold
+WHERE store_id NOT IN (SELECT store_id FROM known)""".replace("done AS (SELECT 1) ,", "done AS (SELECT 1),")
