@@ -54,3 +54,23 @@ def test_broadcast_only_below_the_row_limit(spark):
         assert "BroadcastHashJoin" not in plan_text(join(broadcast_if_small(big, max_rows=50)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _sorted(values, reverse=False):
+    present = [v for v in values if v is not None]
+    return present == sorted(present, reverse=reverse)
+
+
+def test_reports_come_back_in_their_order(spark, feed_dir):
+    assert _sorted([r.weekly_sales for r in jobs.sales_by_store(spark, feed_dir).collect()], True)
+    assert _sorted([r.weekly_sales for r in jobs.sales_by_dept(spark, feed_dir).collect()], True)
+    for name, col in [("sales_trend", "store_date"), ("sales_by_date", "store_date"),
+                      ("sales_by_year", "year"), ("sales_by_month", "month_num"),
+                      ("sales_by_type_month", "year_month"), ("fuel_by_year_type", "year"),
+                      ("sales_by_store_size", "store_size"), ("store_size_options", "store_size")]:
+        assert _sorted([r[col] for r in getattr(jobs, name)(spark, feed_dir).collect()]), name
+    dates = [r.store_date for r in jobs.ordered_report(spark, feed_dir).collect()]
+    first_null = next((i for i, d in enumerate(dates) if d is None), len(dates))
+    assert all(d is None for d in dates[first_null:]) and _sorted(dates[:first_null])
+    stores = [r.store_id for r in jobs.store_options(spark, feed_dir).collect()]
+    assert _sorted(stores) and (None not in stores or stores[-1] is None)
