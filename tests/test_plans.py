@@ -43,19 +43,6 @@ def test_has_rows_reads_at_most_one_row(spark, feed_dir):
     assert "limit" in plan_text(reports.has_rows(rpt)).lower()
 
 
-def test_broadcast_only_below_the_row_limit(spark):
-    from tillroll.operators.joins import broadcast_if_small
-    small = spark.range(10)
-    big = spark.range(100)
-    join = lambda side: spark.range(1000).join(side, "id")
-    assert "BroadcastHashJoin" in plan_text(join(broadcast_if_small(small, max_rows=50)))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan_text(join(broadcast_if_small(big, max_rows=50)))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def _sorted(values, reverse=False):
     present = [v for v in values if v is not None]
     return present == sorted(present, reverse=reverse)

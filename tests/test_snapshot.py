@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.session import fresh_folder
-from tillroll.sources.snapshot import SnapshotTable
+from tillroll.sources.snapshot import SnapshotTable, StaleVersion
 
 
 def test_versions_and_overwrite(spark):
@@ -27,12 +27,29 @@ def test_failed_write_keeps_published_version(spark):
     assert t.version() == 1 and t.read().count() == 10
 
 
-def test_concurrent_publish_is_refused(spark):
+def test_a_writer_that_started_from_an_older_version_is_refused(spark):
     root = fresh_folder(spark, "snap")
     a, b = SnapshotTable(spark, root), SnapshotTable(spark, root)
-    a.publish([], {})
-    b.publish([], {})
-    assert a.version() == 2
+    started = a.version() or 0
+    b.overwrite(spark.range(3), "b")
+    with pytest.raises(StaleVersion):
+        a.publish([], {}, after=started)
+    assert a.version() == 1 and a.read().count() == 3
+
+
+def test_overlapping_appends_both_survive(spark, monkeypatch):
+    root = fresh_folder(spark, "snap")
+    a, b = SnapshotTable(spark, root), SnapshotTable(spark, root)
+    publish, late = a.publish, [True]
+
+    def after_another(*args, **kwargs):
+        if late.pop() if late else False:
+            b.append(spark.range(2), "b")
+        return publish(*args, **kwargs)
+
+    monkeypatch.setattr(a, "publish", after_another)
+    a.append(spark.range(5), "a")
+    assert a.read().count() == 7
 
 
 def test_staged_models_as_views(spark, feed_dir):

@@ -32,8 +32,10 @@ def parse_integer(c) -> Column:
 
 
 def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text to date.  NULL stays NULL; any other unparseable text raises."""
-    return F.to_date(_col(c), fmt)
+    """Text to date.  NULL stays NULL; any other unparseable text raises, whatever the session's settings."""
+    text = _col(c)
+    junk = F.raise_error(F.concat(F.lit("not a date: "), text)).cast("date")
+    return F.when(text.isNotNull(), F.coalesce(F.try_to_date(text, fmt), junk))
 
 
 def parse_flag(c) -> Column:

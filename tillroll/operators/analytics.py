@@ -33,13 +33,13 @@ def _complete(df: DataFrame, cols: list[str]) -> DataFrame:
 def sales_week_over_week(stg_sales: DataFrame) -> DataFrame:
     """Each department-week against the same department exactly one week earlier.
 
-    The previous row of the series counts only if it is 7 days earlier; after
-    a gap the previous sales are NULL rather than an older week's.
+    Only sales 7 days earlier count, whatever other dates lie between; after a
+    gap the previous sales are NULL rather than an older week's.
     """
     rows = _complete(stg_sales, schemas.SALES_KEY)
-    w = Window.partitionBy("store_id", "dept_id").orderBy("sales_date")
-    prev_date = F.lag("sales_date").over(w)
-    prev_sales = F.when(F.date_diff("sales_date", prev_date) == 7, F.lag("weekly_sales").over(w))
+    w = (Window.partitionBy("store_id", "dept_id").orderBy(F.unix_date("sales_date"))
+         .rangeBetween(-7, -7))
+    prev_sales = F.max("weekly_sales").over(w)
     out = rows.select("store_id", "dept_id", "sales_date", "weekly_sales",
                       prev_sales.alias("prev_sales"))
     return out.withColumn("change", (F.col("weekly_sales") - F.col("prev_sales")).cast("decimal(19,0)"))
@@ -185,10 +185,9 @@ def factor_correlation(rpt: DataFrame) -> DataFrame:
     parts = []
     for f in FACTORS:
         ok = (F.col(f"{f}_n") >= 2) & (F.col(f"{f}_vx") > 0) & (F.col(f"{f}_vy") > 0)
-        parts.append(g.select("store_type", F.lit(f).alias("factor"),
-                              F.col(f"{f}_n").cast("bigint").alias("n"),
+        parts.append(F.struct(F.lit(f).alias("factor"), F.col(f"{f}_n").cast("bigint").alias("n"),
                               F.when(ok, F.col(f"{f}_r")).alias("pearson_r")))
-    return reduce(DataFrame.unionByName, parts)
+    return g.select("store_type", F.inline(F.array(*parts)))
 
 
 _TERMS = ["intercept"] + FACTORS

@@ -18,14 +18,15 @@ def fact_as_of(fact: DataFrame, moment: str) -> DataFrame:
 def version_change_log(fact: DataFrame, key: list[str] = schemas.FACT_KEY) -> DataFrame:
     """Each closed version paired with the version of its key that replaced it.
 
-    The successor starts exactly when the closed row ends.  ``sales_changed``
+    The successor starts exactly when the closed row ends; a date with both
+    holiday flags has several equal successors, of which one counts.  ``sales_changed``
     compares old and new sales with NULL equal only to NULL, so false means
     only the external factors changed.
     """
     closed = fact.where(~F.col("is_current")).select(
         *key, F.col("vrsn_end_date").alias("changed_at"), F.col("weekly_sales").alias("old_sales"))
-    successors = fact.select(*key, F.col("vrsn_start_date").alias("changed_at"),
-                             F.col("weekly_sales").alias("new_sales"))
+    successors = (fact.groupBy(*key, F.col("vrsn_start_date").alias("changed_at"))
+                  .agg(F.max("weekly_sales").alias("new_sales")))
     joined = closed.join(successors, key + ["changed_at"], "inner")
     return joined.select(*key, "changed_at", "old_sales", "new_sales",
                          (~F.col("old_sales").eqNullSafe(F.col("new_sales"))).alias("sales_changed"))

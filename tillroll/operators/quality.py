@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -35,9 +35,9 @@ def check_unique(df: DataFrame, columns: list[str]) -> DataFrame:
             .where(F.col("n_records") > 1))
 
 
-def _one_row(table: str, column: str, test: str, failures) -> DataFrame:
-    return failures.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                           F.lit(test).alias("test"), F.col("failures").cast("bigint"))
+def _result(table: str, column: str, test: str, failures: str) -> Column:
+    return F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                    F.lit(test).alias("test"), F.col(failures).cast("bigint").alias("failures"))
 
 
 def check_marts(date_dim: DataFrame, store_dim: DataFrame, sales_fact: DataFrame) -> DataFrame:
@@ -51,12 +51,11 @@ def check_marts(date_dim: DataFrame, store_dim: DataFrame, sales_fact: DataFrame
     for name, df in tables.items():
         nn = [c for (t, c, test) in MART_CHECKS if t == name and test == "not_null"]
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nn])
-        for c in nn:
-            rows.append(_one_row(name, c, "not_null", counts.select(F.col(c).alias("failures"))))
+        rows.append(counts.select(F.inline(F.array(*(_result(name, c, "not_null", c) for c in nn)))))
     for (t, c, test) in MART_CHECKS:
         if test == "unique":
             dup = check_unique(tables[t], [c]).agg(F.count("*").alias("failures"))
-            rows.append(_one_row(t, c, "unique", dup))
+            rows.append(dup.select(F.inline(F.array(_result(t, c, "unique", "failures")))))
     return reduce(DataFrame.unionByName, rows)
 
 

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import analytics, history, quality, reports, scd2, staging
+from tillroll.operators import analytics, dimensions, history, quality, reports, scd2, staging
 from tillroll.plans import replay
-from tillroll.plans.marts import MartTables
+from tillroll.plans.marts import MartTables, stage_feeds
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, tables
 from tillroll.sources.snapshot import SnapshotTable
@@ -23,6 +23,11 @@ from tillroll.sources.snapshot import SnapshotTable
 RUN_TS = replay.SECOND_RUN.run_ts
 
 
+def _built(spark: SparkSession, feed_dir: str, runs: list[replay.ScheduledRun]) -> DataFrame:
+    """The fact after ``runs`` in a new location, so every run is done."""
+    return replay.replay_marts(spark, feed_dir, runs, root=fresh_folder(spark, "build")).fact()
+
+
 def _marts(spark: SparkSession, feed_dir: str) -> MartTables:
     return replay.marts_after_two_runs(spark, feed_dir)
 
@@ -52,24 +57,25 @@ def stage_features(spark, feed_dir):
 
 
 def date_dim(spark, feed_dir):
-    return _marts(spark, feed_dir).date_dim.read()
+    return dimensions.date_dim(stage_feeds(tables.read_feeds(spark, feed_dir)).sales, RUN_TS)
 
 
 def store_dim(spark, feed_dir):
-    return _marts(spark, feed_dir).store_dim.read()
+    staged = stage_feeds(tables.read_feeds(spark, feed_dir))
+    return dimensions.store_dim(staged.sales, staged.stores, RUN_TS)
 
 
 # -- the versioned fact ----------------------------------------------------------------
 def build_marts_initial(spark, feed_dir):
-    return replay.replay_marts(spark, feed_dir, replay.ONE_RUN).fact()
+    return _built(spark, feed_dir, replay.ONE_RUN)
 
 
 def build_marts_incremental(spark, feed_dir):
-    return _marts(spark, feed_dir).fact()
+    return _built(spark, feed_dir, replay.TWO_RUNS)
 
 
 def rerun_marts_unchanged(spark, feed_dir):
-    return replay.replay_marts(spark, feed_dir, replay.THREE_RUNS).fact()
+    return _built(spark, feed_dir, replay.THREE_RUNS)
 
 
 def current_fact_rows(spark, feed_dir):

@@ -333,8 +333,9 @@ ORACLE["version_change_log"] = _FACT2 + """
 SELECT c.store_id, c.dept_id, c.date_id, c.vrsn_end_date AS changed_at,
        c.weekly_sales AS old_sales, n.weekly_sales AS new_sales,
        c.weekly_sales IS DISTINCT FROM n.weekly_sales AS sales_changed
-FROM fact2 c JOIN fact2 n ON c.store_id = n.store_id AND c.dept_id = n.dept_id
-  AND c.date_id = n.date_id AND n.vrsn_start_date = c.vrsn_end_date
+FROM fact2 c JOIN (SELECT store_id, dept_id, date_id, vrsn_start_date, max(weekly_sales) AS weekly_sales
+                   FROM fact2 GROUP BY ALL) n
+  ON c.store_id = n.store_id AND c.dept_id = n.dept_id AND c.date_id = n.date_id AND n.vrsn_start_date = c.vrsn_end_date
 WHERE NOT c.is_current"""
 ORACLE["features_coverage"] = _FACT2 + """
 SELECT store_id, count(*) AS fact_rows,

@@ -177,8 +177,9 @@ def write_fact_run(marts: MartTables, rows: DataFrame, run_ts: str) -> str:
     return folder
 
 
-def publish_fact_run(marts: MartTables, folder: str, run_ts: str, meta: dict | None = None) -> int:
-    """Make the written run folder part of the published fact."""
+def publish_fact_run(marts: MartTables, folder: str, run_ts: str, meta: dict | None = None,
+                     after: int | None = None) -> int:
+    """Make the written run folder part of the fact, published after version ``after``."""
     closed, _ = _split_paths(marts.sales_fact)
     fresh = [f"{folder}/is_current={flag}" for flag in ("false", "true")]
     fresh = [p for p in fresh if marts.sales_fact.folder_exists(p)]
@@ -186,7 +187,7 @@ def publish_fact_run(marts: MartTables, folder: str, run_ts: str, meta: dict | N
     runs = prior.get("runs", []) + [run_ts]
     return marts.sales_fact.publish(closed + fresh, {**prior, **(meta or {}), "run_ts": run_ts,
                                                      "runs": runs},
-                                    base_path=f"{marts.sales_fact.root}/data")
+                                    base_path=f"{marts.sales_fact.root}/data", after=after)
 
 
 def refresh_marts(spark: SparkSession, feeds: RawFeeds, marts: MartTables, run_ts: str,
@@ -197,13 +198,14 @@ def refresh_marts(spark: SparkSession, feeds: RawFeeds, marts: MartTables, run_t
     ``meta`` is recorded with the published fact version (for example the
     stream batch that triggered the run).
     """
+    before = marts.sales_fact.version() or 0
     staged = stage_feeds(feeds, sales_scale)
     sales, staged_folder = materialize_staged_sales(spark, staged.sales, marts.root)
     staged = StagedFeeds(sales, staged.stores, staged.features)
     date_dim, store_dim = publish_dimensions(marts, staged, run_ts)
     rows = plan_fact_run(marts, staged, date_dim, run_ts, guard_duplicate_keys)
     folder = write_fact_run(marts, rows, run_ts)
-    version = publish_fact_run(marts, folder, run_ts, meta)
+    version = publish_fact_run(marts, folder, run_ts, meta, after=before)
     if marts.stg_sales is not None:
         marts.stg_sales.publish([staged_folder], {"run_ts": run_ts})
     result = RunResult(run_ts, version)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.sources.snapshot import SnapshotTable
+from tillroll.sources.snapshot import SnapshotTable, StaleVersion
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,9 @@ FEATURES_FEED = Feed("features", "landing/features/", tuple(schemas.FEATURES_CSV
                      "store_date")
 FEEDS = {f.name: f for f in (SALES_FEED, STORES_FEED, FEATURES_FEED)}
 
-# A comma that is outside double quotes: an even number of quotes follows it.
-CSV_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma.  Commas inside double quotes belong to the field;
+# a quote that is never closed reaches to the end of the line.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -67,16 +68,16 @@ def parse_landed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     accepted line, else ``field_count`` or ``bad_date``.
     """
     rows = lines.where(F.col("file_path").startswith(feed.prefix))
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), r"\r\z", "")
     rows = rows.withColumn("_text", text).where((F.col("line_no") > 1) & (F.col("_text") != ""))
-    parts = F.split(F.col("_text"), CSV_COMMA, -1)
-    values = F.transform(parts, lambda v: F.nullif(F.regexp_replace(v, '^"(.*)"$', "$1"), F.lit("")))
+    parts = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(CSV_FIELD), F.lit(1))
+    values = F.transform(parts, lambda v: F.nullif(F.regexp_replace(v, r'(?s)^"(.*)"\z', "$1"), F.lit("")))
     rows = rows.withColumn("_values", values)
-    out = [F.col("_values")[i].alias(name) for i, name in enumerate(feed.fields)]
+    out = [F.get("_values", F.lit(i)).alias(name) for i, name in enumerate(feed.fields)]
     reason = F.when(F.size("_values") != len(feed.fields), F.lit("field_count"))
     if feed.date_field:
         idx = feed.fields.index(feed.date_field)
-        reason = reason.when(~valid_iso_date(F.col("_values")[idx]), F.lit("bad_date"))
+        reason = reason.when(~valid_iso_date(F.get("_values", F.lit(idx))), F.lit("bad_date"))
     return rows.select("file_path", "line_no", "line",
                        base_name(F.col("file_path")).alias("source_file_name"),
                        *out, reason.alias("reason"))
@@ -85,20 +86,35 @@ def parse_landed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 _LEDGERS = "file_ledgers"
 
 
-def loaded_file_names(raw: SnapshotTable) -> DataFrame:
-    """Distinct file names already in a raw table.
+_LEDGER = "source_file_name string, line_no bigint"
 
-    Every load records the names it appended in a small ledger folder that
-    is published together with the data, so this reads one row per loaded
-    file.  A table adopted without ledgers is read once, one compressed
-    column, and its names become the first ledger at the next load.
+
+def loaded_files(raw: SnapshotTable, version: int) -> DataFrame:
+    """What a version of a raw table has loaded: file names, with a line number where only that line is loaded.
+
+    Every load records what it appended in a small ledger folder that is
+    published together with the data.  A table adopted without ledgers is
+    read once, one compressed column, and its names become the first ledger
+    at the next load.
     """
-    ledgers = raw.meta().get(_LEDGERS)
+    ledgers = raw.meta(version).get(_LEDGERS) if version else []
     if ledgers is None:
-        return raw.read().select("source_file_name").distinct()
+        return _whole_files(raw.read(version))
     if not ledgers:
-        return raw.spark.createDataFrame([], "source_file_name string")
-    return raw.spark.read.schema("source_file_name string").parquet(*ledgers)
+        return raw.spark.createDataFrame([], _LEDGER)
+    return raw.spark.read.schema(_LEDGER).parquet(*ledgers)
+
+
+def _whole_files(rows: DataFrame) -> DataFrame:
+    return rows.select("source_file_name", F.lit(None).cast("bigint").alias("line_no")).distinct()
+
+
+def _not_loaded(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows of files that are not loaded; of a partly loaded file, its other lines."""
+    fresh = rows.join(loaded.where("line_no IS NULL"), "source_file_name", "left_anti")
+    if "line_no" not in rows.columns:
+        return fresh
+    return fresh.join(loaded.where("line_no IS NOT NULL"), ["source_file_name", "line_no"], "left_anti")
 
 
 @dataclass
@@ -108,42 +124,58 @@ class IngestResult:
     raw_version: int | None
 
 
-def _publish(raw: SnapshotTable, quarantine: SnapshotTable | None, accepted: DataFrame,
-             rejected: DataFrame, tag: str) -> IngestResult:
-    """Quarantine rejects, then write the rows and their file-name ledger and
-    publish both in one manifest: the load's single commit point."""
+def _publish(raw: SnapshotTable, quarantine: SnapshotTable | None, rows: DataFrame, fields: tuple[str, ...],
+             load_ts: str, tag: str, by_line: bool = False) -> IngestResult:
+    """Quarantine rejects, then write the rows and their ledger and publish both
+    in one manifest: the load's single commit point.
+
+    If another load is published meanwhile, the check for loaded files is made
+    again over its ledger.
+    """
     spark = raw.spark
-    if quarantine is not None:
-        quarantine.append(rejected.select(*[f.name for f in schemas.REJECTS.fields]), tag)
-    meta = raw.meta()
-    ledgers = meta.get(_LEDGERS)
-    if ledgers is None:
-        seed = raw.read().select("source_file_name").distinct()
-        ledgers = [raw.write_folder(seed, "ledger-seed")]
-    folder = raw.write_folder(accepted, tag)
-    appended = spark.read.schema(raw.schema).parquet(folder) if raw.schema else \
-        spark.read.parquet(folder)
-    ledger = raw.write_folder(appended.select("source_file_name").distinct(), f"ledger-{tag}")
-    version = raw.publish(raw.paths() + [folder], {**meta, _LEDGERS: ledgers + [ledger]})
-    return IngestResult(appended, rejected, version)
+    while True:
+        before = raw.version() or 0
+        fresh = _not_loaded(rows, loaded_files(raw, before))
+        accepted = fresh.where(F.col("reason").isNull())
+        meta = raw.meta(before) if before else {}
+        ledgers = meta.get(_LEDGERS) if before else []
+        if ledgers is None:
+            ledgers = [raw.write_folder(_whole_files(raw.read(before)), "ledger-seed")]
+        ts = F.lit(load_ts).cast("timestamp_ntz")
+        folder = raw.write_folder(accepted.select(*fields, "source_file_name", ts.alias("load_ts")), tag)
+        appended = spark.read.schema(raw.schema).parquet(folder) if raw.schema else \
+            spark.read.parquet(folder)
+        loaded = accepted.select("source_file_name", F.col("line_no").cast("bigint")) if by_line else _whole_files(appended)
+        ledger = raw.write_folder(loaded, f"ledger-{tag}")
+        rejected = fresh.where(F.col("reason").isNotNull()).select(*[f.name for f in schemas.REJECTS.fields])
+        if quarantine is not None:
+            quarantine.append(rejected, tag)
+        paths = raw.paths(before) if before else []
+        try:
+            version = raw.publish(paths + [folder], {**meta, _LEDGERS: ledgers + [ledger]}, after=before)
+        except StaleVersion:
+            continue
+        return IngestResult(appended, rejected, version)
 
 
 def ingest_landed_lines(lines: DataFrame, feed: Feed, raw: SnapshotTable,
-                        quarantine: SnapshotTable | None, load_ts: str) -> IngestResult:
-    """Append the feed's landed files that are not loaded yet to ``raw``."""
-    parsed = parse_landed_lines(lines, feed)
-    fresh = parsed.join(loaded_file_names(raw), "source_file_name", "left_anti")
-    ts = F.lit(load_ts).cast("timestamp_ntz")
-    accepted = fresh.where(F.col("reason").isNull()).select(
-        *feed.fields, "source_file_name", ts.alias("load_ts"))
-    rejected = fresh.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line",
-                                                               "reason")
-    return _publish(raw, quarantine, accepted, rejected, f"load-{feed.name}")
+                        quarantine: SnapshotTable | None, load_ts: str, by_line: bool = False) -> IngestResult:
+    """Append the feed's landed files that are not loaded yet to ``raw``.
+
+    With ``by_line`` the lines may be part of a file: later loads append the
+    file's other lines, and these only once.
+    """
+    return _publish(raw, quarantine, parse_landed_lines(lines, feed), feed.fields, load_ts, f"load-{feed.name}", by_line)
 
 
 def read_quarantine(quarantine: SnapshotTable) -> DataFrame:
-    """Rejected lines; a line quarantined by a retried load appears once."""
-    return quarantine.read().dropDuplicates(["file_path", "line_no", "line", "reason"])
+    """Rejected lines; a numbered line quarantined by a retried load appears once.
+
+    Equal lines without a number may be different lines of a file, so all stay.
+    """
+    rows = quarantine.read()
+    numbered = rows.where("line_no IS NOT NULL").dropDuplicates(["file_path", "line_no", "line", "reason"])
+    return numbered.unionByName(rows.where("line_no IS NULL"))
 
 
 def ingest_csv_files(spark: SparkSession, folder: str, feed: Feed, raw: SnapshotTable,
@@ -154,15 +186,9 @@ def ingest_csv_files(spark: SparkSession, folder: str, feed: Feed, raw: Snapshot
              .option("columnNameOfCorruptRecord", "_corrupt").csv(folder)
              .select("*", F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_name").alias("source_file_name")))
-    fresh = files.join(loaded_file_names(raw), "source_file_name", "left_anti")
     reason = F.when(F.col("_corrupt").isNotNull(), F.lit("field_count"))
     if feed.date_field:
         reason = reason.when(~valid_iso_date(F.col(feed.date_field)), F.lit("bad_date"))
-    fresh = fresh.withColumn("reason", reason)
-    ts = F.lit(load_ts).cast("timestamp_ntz")
-    accepted = fresh.where(F.col("reason").isNull()).select(
-        *feed.fields, "source_file_name", ts.alias("load_ts"))
-    rejected = fresh.where(F.col("reason").isNotNull()).select(
-        "file_path", F.lit(None).cast("bigint").alias("line_no"),
-        F.coalesce(F.col("_corrupt"), F.concat_ws(",", *feed.fields)).alias("line"), "reason")
-    return _publish(raw, quarantine, accepted, rejected, f"csv-{feed.name}")
+    line = F.coalesce(F.col("_corrupt"), F.concat_ws(",", *feed.fields))
+    rows = files.withColumns({"reason": reason, "line": line, "line_no": F.lit(None).cast("bigint")})
+    return _publish(raw, quarantine, rows, feed.fields, load_ts, f"csv-{feed.name}")

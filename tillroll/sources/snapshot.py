@@ -18,12 +18,17 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _MANIFESTS = "_manifests"
 
 
+class StaleVersion(RuntimeError):
+    """Another writer has published since this one read the table."""
+
+
 class SnapshotTable:
     """A table whose versions are published atomically through manifests."""
 
@@ -80,16 +85,34 @@ class SnapshotTable:
         m = self.manifest(version)
         return {} if m is None else dict(m.get("meta", {}))
 
+    def _create_if_absent(self, tmp, final) -> bool:
+        """Give a complete file its final name unless that is taken.
+
+        A hard link does so atomically on local disk, a rename on HDFS.
+        Object stores check and rename in two steps, so a table there should
+        have one writer at a time.
+        """
+        if self._fs.getUri().getScheme() != "file":
+            return not self._fs.exists(final) and bool(self._fs.rename(tmp, final))
+        jvm = self.spark.sparkContext._jvm
+        local = lambda path: jvm.java.io.File(path.toUri().getPath()).toPath()
+        try:
+            jvm.java.nio.file.Files.createLink(local(final), local(tmp))
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in str(error.java_exception):
+                return False
+            raise
+        return True
+
     def publish(self, paths: list[str], meta: dict | None = None,
-                base_path: str | None = None) -> int:
-        """Make ``paths`` the table's content as the next version.
+                base_path: str | None = None, after: int | None = None) -> int:
+        """Make ``paths`` the table's content as the version after ``after``.
 
-        The manifest is written under a temporary name and renamed, so it is
-        either complete or absent; creating a version that already exists
-        fails, which stops two writers from publishing over each other.
+        ``after`` is the version that the writer started from, 0 for none; by
+        default the last one.  If another writer has published since, this
+        raises :class:`StaleVersion` and changes nothing.
         """
-        current = self.version()
-        nxt = 1 if current is None else current + 1
+        nxt = ((self.version() or 0) if after is None else after) + 1
         body = json.dumps({"version": nxt, "paths": list(paths), "base_path": base_path,
                            "meta": meta or {}}, sort_keys=True)
         self._fs.mkdirs(self._manifest_dir())
@@ -100,8 +123,11 @@ class SnapshotTable:
         finally:
             out.close()
         final = self._Path(f"{self.root}/{_MANIFESTS}/v{nxt:08d}.json")
-        if self._fs.exists(final) or not self._fs.rename(tmp, final):
-            raise RuntimeError(f"version {nxt} of {self.root} was published concurrently")
+        created = self._create_if_absent(tmp, final)
+        if self._fs.exists(tmp):
+            self._fs.delete(tmp, False)
+        if not created:
+            raise StaleVersion(f"version {nxt} of {self.root} was published by another writer")
         return nxt
 
     # -- data ----------------------------------------------------------------------
@@ -137,14 +163,21 @@ class SnapshotTable:
         return folder
 
     def overwrite(self, df: DataFrame, tag: str = "full", meta: dict | None = None) -> int:
-        """Replace the table's content with ``df``."""
+        """Replace the table's content with ``df``, unless it changes meanwhile."""
+        before = self.version() or 0
         folder = self.write_folder(df, tag)
-        return self.publish([folder], meta)
+        return self.publish([folder], meta, after=before)
 
     def append(self, df: DataFrame, tag: str = "append", meta: dict | None = None) -> tuple[int, str]:
-        """Add ``df`` as a new folder next to the published ones."""
+        """Add ``df`` as a new folder next to the published ones, also those of overlapping writers."""
         folder = self.write_folder(df, tag)
-        return self.publish(self.paths() + [folder], {**self.meta(), **(meta or {})}), folder
+        while True:
+            before = self.version() or 0
+            paths, known = (self.paths(before), self.meta(before)) if before else ([], {})
+            try:
+                return self.publish(paths + [folder], {**known, **(meta or {})}, after=before), folder
+            except StaleVersion:
+                continue
 
     def adopt(self, paths: list[str], meta: dict | None = None) -> int:
         """Publish existing Parquet files or folders (for example a landed raw
