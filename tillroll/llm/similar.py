@@ -156,7 +156,7 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "d
     links = _stored(verified_links(pairs, texts.dropDuplicates(["doc_id"]) if _repeats(texts) else texts, threshold), "links")
     groups = connected_components(links).withColumnRenamed("node", "rep")
     counts = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("n_links"))
-    named = classes.select("digest", "rep").join(groups.join(counts, "rep"), "rep", "left")
+    named = classes.select("digest", "rep").join(counts.join(groups, "rep", "left"), "rep", "left")
     members = signed.select("doc_id", F.when(~wordless, F.col("digest")).alias("digest")).join(named, "digest", "left")
     return members.select("doc_id", F.coalesce("rep", "doc_id").alias("text_id"), F.coalesce("component", "rep", "doc_id").alias("class_id"),
                           F.coalesce("n_links", F.lit(0)).alias("n_links")), links
