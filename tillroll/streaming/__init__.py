@@ -2,6 +2,6 @@
 continuously maintained staged-sales table with store-week totals.
 
 Each job is a ``foreachBatch`` sink whose effects are idempotent per batch:
-a batch replayed after a restart (same batch id) publishes nothing new, so
-together with the query's checkpoint every input is applied exactly once.
+a batch processed again after a restart leaves the same final state, so
+together with the query's checkpoint every input takes effect exactly once.
 """
