@@ -83,11 +83,34 @@ def test_similar_texts(docs):
     assert {r.doc_id for r in similar.one_of_each(docs).collect()} == set(found) - {5, 6}
 
 
-def test_a_large_group_of_near_copies_meets_in_its_hub(spark, texts):
-    base = texts[4].split()
-    copies = [(0, texts[4])] + [(k, " ".join(base[: 3 * k] + ["edit"] + base[3 * k + 1 :])) for k in range(1, 60)]
-    found = similar.join_similar(spark.createDataFrame(copies, "doc_id long, text string"))[0].collect()
-    assert {r.class_id for r in found} == {0}
+def test_large_groups_of_near_copies_lose_no_link(spark, texts, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(similar, "ALL_PAIRS", 4)
+    pick, base = random.Random(3), texts[4].split()
+    copies = {}
+    for k in range(90):  # each copy edits an earlier one, so that many pairs lie near the threshold
+        words = (copies[pick.randrange(k)] if k else " ".join(base)).split()
+        for _ in range(2):
+            words[pick.randrange(len(words))] = f"edit{pick.randrange(9)}"
+        copies[k] = " ".join(words)
+    shingles = {k: {tuple(x[i : i + 5]) for i in range(len(x) - 4)} for k, x in ((k, x.split()) for k, x in copies.items())}
+    linked = {k: {o for o in copies if copies[o] != copies[k] and len(shingles[k] & shingles[o]) >= 0.8 * len(shingles[k] | shingles[o])} for k in copies}
+    classes = {}
+    for k in copies:
+        waiting = [k]
+        while waiting:
+            if (node := waiting.pop()) not in classes:
+                classes[node] = k
+                waiting += linked[node]
+    found = rows(similar.join_similar(spark.createDataFrame(list(copies.items()), "doc_id long, text string"))[0])
+    assert {k: r.n_links for k, r in found.items()} == {k: len(x) for k, x in linked.items()}
+    assert {k: r.class_id for k, r in found.items()} == classes and 0 < max(map(len, linked.values())) < 89
+
+
+def test_shared_values_are_counted_over_all_columns(monkeypatch):
+    monkeypatch.setattr(similar, "MATRIX_COLUMNS", 7)
+    sets = [np.unique(np.random.default_rng(k).integers(0, 60, 5 * k)) for k in range(8)]
+    assert similar.shared_counts(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
 
 
 def test_benchmark_items_with_edits(spark, docs, no_docs, texts):
