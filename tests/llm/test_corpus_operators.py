@@ -138,6 +138,19 @@ def test_token_ids_match_the_rank_library(docs, odd_docs, no_docs, texts, defini
     assert byte_bpe.encode_texts(odd_docs, definition).count() == odd_docs.count() and byte_bpe.encode_texts(no_docs, definition).count() == 0
 
 
+def test_cut_texts_have_the_ids_of_whole_texts(definition):
+    pick = random.Random(1)
+    parts = ["a", "é", " ", " ", "\n", "\r", "\t", "'s", "12", "!", "\xa0", "\u3000", "\x1f", "\x85", "\0", "漢", "<|endoftext|>", "the"]
+    texts = ["漢\r \xa0 \xa0", "a\n \nb", *("".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(5000))]
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        other = file.read()
+    for coder in map(byte_bpe.ByteCoder, (definition, other)):
+        whole = coder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = coder.encode(texts)
+        assert found == [np.array(x.ids, "<u4").tobytes() for x in whole]
+        assert [coder.decode(x).decode() for x in found] == texts
+
+
 def test_range_coder_round_trip():
     tokens = np.random.default_rng(1).zipf(1.3, (3, 50, range_coder.LANES)) % 1000
     coder = range_coder.RangeCoder(range_coder.scaled_frequencies(np.bincount(tokens.ravel(), minlength=1000)))

@@ -1,10 +1,10 @@
 """Byte-level BPE: encode texts to token ids and decode ids to bytes, in Arrow batches.
 
 Bytes are written as printable characters (the byte table), so that the
-tokenizers library can merge them.  Text is cut before each single space,
-where byte-level pre-tokenisers always start a new piece; a task encodes each
-distinct piece once and remembers its ids.  Texts with repeated spaces are
-encoded whole.  A null text counts as empty and has no ids.
+tokenizers library can merge them.  Text is cut before each space that a
+non-space follows, where byte-level pre-tokenisers always start a new piece; a
+task encodes each distinct piece once and remembers its ids.  A null text
+counts as empty and has no ids.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,9 @@ from tillroll.llm.batches import map_slices, texts_of
 
 #: Pieces of text that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 300_000
+CUT = re.compile(r"(?= \S)")
+REMEMBERED_PIECES = 1_000_000
+PIECES_AT_ONCE = 1000
 
 
 def byte_characters() -> list[str]:
@@ -66,6 +69,7 @@ class ByteCoder:
         self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
         self.tokens = self._token_bytes(definition)
+        self.token_sizes = np.array([len(x) for x in self.tokens])
 
     def _token_bytes(self, definition: str) -> list[bytes]:
         """The bytes of each token id, by the reversed byte table; added tokens stand for their own text."""
@@ -77,17 +81,26 @@ class ByteCoder:
             tokens[k] = text.encode() if k in added else bytes(of[x] for x in text)
         return tokens
 
+    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, pieces: list[str]) -> None:
-        for piece, encoded in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            self.pieces[piece] = np.array(encoded.ids, "<u4").tobytes()
+        """Encode pieces that begin at a cut: many as one text, whose ids are dealt out by the pieces' bytes."""
+        runs = [pieces[k : k + PIECES_AT_ONCE] for k in range(0, len(pieces), PIECES_AT_ONCE)]
+        for run, ids in zip(runs, self._encode_whole(["".join(x) for x in runs]), strict=True):
+            piece_ends = np.cumsum([len(x.encode()) for x in run])
+            ends = (4 * np.searchsorted(np.cumsum(self.token_sizes[ids]), piece_ends, "right")).tolist()
+            data = ids.tobytes()
+            self.pieces.update(zip(run, (data[a:b] for a, b in zip([0, *ends], ends))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [[x] if "  " in x else x.replace(" ", "\0 ").split("\0") if "\0" not in x else [x] for x in texts]
+        cut = [CUT.split(x) for x in texts]
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
+        firsts = self._encode_whole([row.pop(0) for row in cut])
         self._learn(list({piece for row in cut for piece in row} - self.pieces.keys()))
-        return [b"".join(map(self.pieces.__getitem__, row)) for row in cut]
+        return [first.tobytes() + b"".join(map(self.pieces.__getitem__, row)) for first, row in zip(firsts, cut, strict=True)]
 
     def offsets(self, texts: list[str]) -> list[list[int]]:
         """The code point at which each token starts; tokens within one character share it."""
