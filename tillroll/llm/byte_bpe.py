@@ -96,11 +96,14 @@ class ByteCoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [CUT.split(x) for x in texts]
-        if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces.clear()
         firsts = self._encode_whole([row.pop(0) for row in cut])
-        self._learn(list({piece for row in cut for piece in row} - self.pieces.keys()))
-        return [first.tobytes() + b"".join(map(self.pieces.__getitem__, row)) for first, row in zip(firsts, cut, strict=True)]
+        new = [x for x in set().union(*cut) if x not in self.pieces]
+        self._learn(new)
+        rows = [first.tobytes() + b"".join(map(self.pieces.__getitem__, row)) for first, row in zip(firsts, cut, strict=True)]
+        if len(self.pieces) > REMEMBERED_PIECES:  # frequent pieces are among the first, so the latest go
+            for piece in new:
+                del self.pieces[piece]
+        return rows
 
     def offsets(self, texts: list[str]) -> list[list[int]]:
         """The code point at which each token starts; tokens within one character share it."""
