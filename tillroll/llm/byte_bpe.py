@@ -1,10 +1,10 @@
 """Byte-level BPE: encode texts to token ids and decode ids to bytes, in Arrow batches.
 
 Bytes are written as printable characters (the byte table), so that the
-tokenizers library can merge them.  Text is cut before each space that a
-non-space follows, where byte-level pre-tokenisers always start a new piece; a
-task encodes each distinct piece once and remembers its ids.  A null text
-counts as empty and has no ids.
+tokenizers library can merge them.  Text is cut before spaces, where
+byte-level pre-tokenisers start a new piece; a task encodes each distinct piece
+once and remembers its ids.  Definitions that change the text first
+(normalisers) are not supported.  A null text counts as empty and has no ids.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import base64
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -25,9 +26,12 @@ from tillroll.llm.batches import map_slices, texts_of
 
 #: Pieces of text that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CUT = re.compile(r"(?= \S)")
+#: A new piece starts at every space, except at one within or at the end of other white space.
+INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+SPACE_BEFORE_TEXT = re.compile(r" (?=\S)")
+#: Letters that certainly end where the match ends.
+WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-@\[-`{-~\s]|\Z)")
 REMEMBERED_PIECES = 1_000_000
-PIECES_AT_ONCE = 1000
 
 
 def byte_characters() -> list[str]:
@@ -58,6 +62,10 @@ def tokenizer_from_ranks(path: str) -> str:
     return tokenizer.to_str()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class ByteCoder:
     """Encodes and decodes with one tokenizer definition; kept for the life of a worker process."""
 
@@ -69,7 +77,7 @@ class ByteCoder:
         self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
         self.tokens = self._token_bytes(definition)
-        self.token_sizes = np.array([len(x) for x in self.tokens])
+        self.characters = dict(enumerate(byte_characters()))
 
     def _token_bytes(self, definition: str) -> list[bytes]:
         """The bytes of each token id, by the reversed byte table; added tokens stand for their own text."""
@@ -81,28 +89,39 @@ class ByteCoder:
             tokens[k] = text.encode() if k in added else bytes(of[x] for x in text)
         return tokens
 
-    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces that begin at a cut: many as one text, whose ids are dealt out by the pieces' bytes."""
-        runs = [pieces[k : k + PIECES_AT_ONCE] for k in range(0, len(pieces), PIECES_AT_ONCE)]
-        for run, ids in zip(runs, self._encode_whole(["".join(x) for x in runs]), strict=True):
-            piece_ends = np.cumsum([len(x.encode()) for x in run])
-            ends = (4 * np.searchsorted(np.cumsum(self.token_sizes[ids]), piece_ends, "right")).tolist()
-            data = ids.tobytes()
-            self.pieces.update(zip(run, (data[a:b] for a, b in zip([0, *ends], ends))))
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [_packed(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a space and letters, which are one piece and so need only the merges."""
+        written = f" {word}".encode().decode("latin-1").translate(self.characters)
+        return _packed([x.id for x in self.tokenizer.model.tokenize(written)])
+
+    def _learn(self, pieces: list[str]) -> list[str]:
+        """Encode new pieces; returns all that are now remembered for them.
+
+        The letters at the start of a piece are remembered as a piece of their
+        own, as they recur before other punctuation.
+        """
+        words = [x.group() if (x := WORD.match(piece)) else "" for piece in pieces]
+        new_words = [x for x in set(words) if x and x not in self.pieces]
+        self.pieces.update((x, self._encode_word(x)) for x in new_words)
+        rests = [piece[len(word):] if word else f" {piece}" for piece, word in zip(pieces, words, strict=True)]
+        distinct = list(set(rests))
+        ids = dict(zip(distinct, self._encode_whole(distinct), strict=True))
+        self.pieces.update((piece, (self.pieces[word] if word else b"") + ids[rest])
+                           for piece, word, rest in zip(pieces, words, rests, strict=True))
+        return pieces + new_words
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [CUT.split(x) for x in texts]
+        cut = [SPACE_BEFORE_TEXT.split(x) if INNER_SPACE.search(x) else x.split(" ") for x in texts]
         firsts = self._encode_whole([row.pop(0) for row in cut])
-        new = [x for x in set().union(*cut) if x not in self.pieces]
-        self._learn(new)
-        rows = [first.tobytes() + b"".join(map(self.pieces.__getitem__, row)) for first, row in zip(firsts, cut, strict=True)]
+        learned = self._learn([x for x in set().union(*cut) if x not in self.pieces])
+        rows = [first + b"".join(map(self.pieces.__getitem__, row)) for first, row in zip(firsts, cut, strict=True)]
         if len(self.pieces) > REMEMBERED_PIECES:  # frequent pieces are among the first, so the latest go
-            for piece in new:
-                del self.pieces[piece]
+            for piece in learned:
+                self.pieces.pop(piece, None)
         return rows
 
     def offsets(self, texts: list[str]) -> list[list[int]]:
