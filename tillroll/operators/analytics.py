@@ -2,9 +2,8 @@
 department's weekly series, rankings, shares, roll-ups, statistics and
 approximate aggregates.
 
-Windows are partitioned by (store, department) or by store, so one window
-partition holds at most one row per week of the calendar, however large the
-feeds grow.
+Windows are partitioned by store, by department series or by tied values, or
+run over the calendar, so no window partition grows with the number of stores.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.joins import attach_totals
+from tillroll.operators.ordering import number_rows
 from tillroll.operators.reports import mean, total
 from tillroll.operators.scd2 import current_rows
 from tillroll.operators.staging import type_sales, type_stores
@@ -64,9 +64,10 @@ def store_rank_by_year(rpt: DataFrame) -> DataFrame:
     """Stores ranked by yearly sales; ties share a rank and leave gaps."""
     yearly = (_complete(rpt, ["store_id"]).groupBy("year", "store_id")
               .agg(total().alias("weekly_sales")))
-    w = Window.partitionBy("year").orderBy(F.col("weekly_sales").desc())
-    return yearly.select("year", "store_id", "weekly_sales",
-                         F.rank().over(w).cast("int").alias("sales_rank"))
+    placed = number_rows(yearly, ["year"], [F.col("weekly_sales").desc()], "_place")
+    ties = Window.partitionBy("year", "weekly_sales")
+    return placed.select("year", "store_id", "weekly_sales",
+                         F.min("_place").over(ties).cast("int").alias("sales_rank"))
 
 
 def dept_share_of_store(rpt: DataFrame) -> DataFrame:
@@ -170,24 +171,67 @@ def sales_anomalies(stg_sales: DataFrame, min_weeks: int = 8, threshold: float =
                     (dev / F.col("_sd")).alias("z")))
 
 
-def factor_correlation(rpt: DataFrame) -> DataFrame:
-    """Pearson correlation of each factor with weekly sales, per store type."""
-    rows = _complete(rpt, ["store_type"])
+def _correlations(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Per store type, the pairs and Pearson correlation of each column with weekly sales.
+
+    One grouped pass adds ``<column>_n`` and ``<column>_r``; the correlation is
+    NULL for fewer than two pairs or without variance.
+    """
     y = F.col("weekly_sales").cast("double")
     aggs = []
-    for f in FACTORS:
+    for f in columns:
         both = F.col(f).isNotNull() & F.col("weekly_sales").isNotNull()
         x = F.when(both, F.col(f).cast("double"))
         yy = F.when(both, y)
-        aggs += [F.count_if(both).alias(f"{f}_n"), F.corr(x, yy).alias(f"{f}_r"),
-                 F.var_pop(x).alias(f"{f}_vx"), F.var_pop(yy).alias(f"{f}_vy")]
-    g = rows.groupBy("store_type").agg(*aggs)
-    parts = []
-    for f in FACTORS:
-        ok = (F.col(f"{f}_n") >= 2) & (F.col(f"{f}_vx") > 0) & (F.col(f"{f}_vy") > 0)
-        parts.append(F.struct(F.lit(f).alias("factor"), F.col(f"{f}_n").cast("bigint").alias("n"),
-                              F.when(ok, F.col(f"{f}_r")).alias("pearson_r")))
-    return g.select("store_type", F.inline(F.array(*parts)))
+        spread = F.stddev_pop(x) * F.stddev_pop(yy)
+        aggs += [F.count_if(both).cast("bigint").alias(f"{f}_n"),
+                 F.try_divide(F.covar_pop(x, yy), spread).alias(f"{f}_r")]
+    return rows.groupBy("store_type").agg(*aggs)
+
+
+def factor_correlation(rpt: DataFrame) -> DataFrame:
+    """Pearson correlation of each factor with weekly sales, per store type."""
+    found = _correlations(_complete(rpt, ["store_type"]), FACTORS)
+    return found.select("store_type", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("factor"), F.col(f"{f}_n").alias("n"), F.col(f"{f}_r").alias("pearson_r"))
+        for f in FACTORS])))
+
+
+def factor_lag_effects(rpt: DataFrame, features: DataFrame, lags: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
+    """Correlation of weekly sales with each factor some weeks earlier, per store type.
+
+    ``features`` holds one row per store and week.  Each is laid beside the
+    weeks it precedes, all lags of a week in one row, so that the detail rows
+    are joined and aggregated once.  A week without factors gives no pair.
+    """
+    shifted = features.select("store_id", *FACTORS, "sales_date", F.explode(F.array(*map(F.lit, lags))).alias("_lag"))
+    columns = {(f, lag): f"{f}_{lag}" for lag in lags for f in FACTORS}
+    earlier = shifted.groupBy("store_id", F.date_add("sales_date", 7 * F.col("_lag")).alias("store_date")).agg(
+        *[F.max(F.when(F.col("_lag") == lag, F.col(f))).alias(name) for (f, lag), name in columns.items()])
+    rows = _complete(rpt, ["store_type"]).select("store_id", "store_date", "store_type", "weekly_sales")
+    found = _correlations(rows.join(earlier, ["store_id", "store_date"], "left"), list(columns.values()))
+    return found.select("store_type", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("factor"), F.lit(lag).alias("lag_weeks"), F.col(f"{name}_n").alias("n"),
+                 F.col(f"{name}_r").alias("pearson_r")) for (f, lag), name in columns.items()])))
+
+
+def missing_sales_weeks(stg_sales: DataFrame) -> DataFrame:
+    """Gaps in each department's history: weeks on which others have sales and it has no row.
+
+    The calendar is every date with a staged row, numbered in order; it is
+    bounded by time, not by stores.  Weeks before a department's first or
+    after its last row are no gap.
+    """
+    rows = _complete(stg_sales, schemas.SALES_KEY).select(*schemas.SALES_KEY)
+    in_order = Window.orderBy("sales_date")
+    calendar = rows.select("sales_date").distinct().select(
+        "sales_date", F.row_number().over(in_order).alias("_n"),
+        F.lag("sales_date").over(in_order).alias("_before"), F.lead("sales_date").over(in_order).alias("_after"))
+    series = Window.partitionBy("store_id", "dept_id").orderBy("sales_date")
+    steps = rows.join(calendar, "sales_date").select(
+        "store_id", "dept_id", F.lag("_after").over(series).alias("gap_start"), F.col("_before").alias("gap_end"),
+        (F.col("_n") - F.lag("_n").over(series) - 1).cast("bigint").alias("missing_weeks"))
+    return steps.where(F.col("missing_weeks") > 0)
 
 
 _TERMS = ["intercept"] + FACTORS

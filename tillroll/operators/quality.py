@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import parse_integer, parse_number
+from tillroll.operators.scd2 import current_rows
 
 # The declared checks of the marts: (table, column, test).
 MART_CHECKS = [
@@ -151,6 +152,24 @@ def check_scd2_integrity(fact: DataFrame, key: list[str] = schemas.FACT_KEY) ->
     ])
 
 
+def reconcile_sales_layers(raw_sales: DataFrame, stg_sales: DataFrame, fact: DataFrame,
+                           rpt: DataFrame) -> DataFrame:
+    """Per store, rows and sales in the raw feed, staged sales, current facts and the detail dataset.
+
+    Unparseable store ids share the row with a NULL id; a layer without rows
+    for a store counts 0.  Each layer is summed per store before the layers meet.
+    """
+    layers = {"raw": raw_sales.select(parse_integer("store_id").alias("store_id"), F.lit(0).alias("weekly_sales")),
+              "staged": stg_sales, "fact": current_rows(fact), "report": rpt}
+    sums = [rows.groupBy("store_id").agg(F.count("*").alias("n"), F.sum("weekly_sales").cast("bigint").alias("sales"))
+            .withColumn("layer", F.lit(name)) for name, rows in layers.items()]
+    of = lambda layer, column: F.coalesce(F.sum(F.when(F.col("layer") == layer, F.col(column))), F.lit(0)).cast("bigint")
+    return reduce(DataFrame.unionByName, sums).groupBy("store_id").agg(
+        of("raw", "n").alias("raw_rows"),
+        *[of(layer, column).alias(f"{layer}_{name}") for layer in ("staged", "fact", "report")
+          for column, name in (("n", "rows"), ("sales", "sales"))])
+
+
 def store_feed_gaps(stg_sales: DataFrame, stg_stores: DataFrame) -> DataFrame:
     """Stores the two feeds disagree on.
 

@@ -200,8 +200,11 @@ def markdown_impact(rpt: DataFrame) -> DataFrame:
 
 
 def ordered_report(rpt: DataFrame) -> DataFrame:
-    """All detail rows in date order, NULL dates last (for export)."""
-    return rpt.orderBy(F.col("store_date").asc_nulls_last())
+    """All detail rows in date order, NULL dates last (for export).
+
+    Stores and departments break ties, so that several tasks can share a week.
+    """
+    return rpt.orderBy(F.col("store_date").asc_nulls_last(), "store_id", "dept_id")
 
 
 def fact_history(fact: DataFrame, store_id: int = 1, dept_id: int = 1, n: int = 50) -> DataFrame:

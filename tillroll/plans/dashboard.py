@@ -9,52 +9,75 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import reports
+from tillroll.operators.ordering import number_rows
 from tillroll.plans.marts import MartTables
 from tillroll.session import fresh_folder
 
 
-def render_dashboard(spark: SparkSession, marts: MartTables, store_id=None, dept_id=None,
-                     is_holiday=None, store_size=None) -> dict[str, DataFrame]:
-    """Every panel's dataset, keyed by panel name."""
+def _points(name: str, df: DataFrame, label: str, series: str | None = None, value: str | None = None,
+            order: Column | None = None) -> DataFrame:
+    """A panel's rows as text label, text series and value, with the number that orders them."""
+    text = lambda column: (F.col(column) if column else F.lit(None)).cast("string")
+    return df.select(F.lit(name).alias("panel"), (F.lit(0) if order is None else order).cast("bigint").alias("_order"),
+                     text(label).alias("label"), text(series).alias("series"),
+                     (F.col(value) if value else F.lit(None)).cast("double").alias("value"))
+
+
+def _numbers(name: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of a one-row panel as rows."""
+    cells = [F.struct(F.lit(k).alias("_k"), F.lit(c).alias("label"), F.col(c).cast("double").alias("value"))
+             for k, c in enumerate(columns)]
+    return _points(name, df.select(F.inline(F.array(*cells))), "label", None, "value", F.col("_k"))
+
+
+def dashboard_data(spark: SparkSession, marts: MartTables, store_id=None, dept_id=None, is_holiday=None,
+                   store_size=None, folder: str | None = None) -> DataFrame:
+    """Every aggregated panel as rows (panel, row_no, label, series, value).
+
+    The unaggregated panels, the points of the four factor charts and the
+    sample version history, are written as Parquet below ``folder`` (by default
+    a new one in the work folder), each under its name.  A selection without
+    rows gives the option lists only.
+    """
+    folder = folder or fresh_folder(spark, "dashboard")
     fact, store_dim = marts.fact(), marts.store_dim.read()
-    rpt = reports.filter_report(
-        reports.reporting_dataset(fact, marts.date_dim.read(), store_dim),
-        store_id=store_id, dept_id=dept_id, is_holiday=is_holiday, store_size=store_size)
-    folder = fresh_folder(spark, "dashboard")
-    rpt.write.parquet(folder)
-    rpt = spark.read.parquet(folder)
-    return {
-        "store_options": reports.store_options(fact),
-        "dept_options": reports.dept_options(fact),
-        "store_size_options": reports.store_size_options(store_dim),
-        "has_rows": reports.has_rows(rpt),
-        "kpis": reports.kpis(rpt),
-        "sales_trend": reports.sales_trend(rpt),
-        "sales_by_store": reports.sales_by_store(rpt),
-        "sales_by_dept": reports.sales_by_dept(rpt),
-        "sales_by_holiday": reports.sales_by_holiday(rpt),
-        "sales_by_store_type": reports.sales_by_store_type(rpt),
-        "sales_by_year": reports.sales_by_year(rpt),
-        "sales_by_month": reports.sales_by_month(rpt),
-        "sales_by_date": reports.sales_by_date(rpt),
-        "sales_by_type_month": reports.sales_by_type_month(rpt),
-        "sales_vs_fuel_price": reports.factor_points(rpt, "fuel_price", "store_type"),
-        "sales_vs_temperature": reports.factor_points(rpt, "temperature", "year"),
-        "sales_vs_cpi": reports.factor_points(rpt, "cpi", "store_type"),
-        "sales_vs_unemployment": reports.factor_points(rpt, "unemployment", "store_type"),
-        "fuel_by_year_type": reports.fuel_by_year_type(rpt),
-        "sales_by_store_size": reports.sales_by_store_size(rpt),
-        "scd_summary": reports.scd_summary(fact, store_dim),
-        "fact_history": reports.fact_history(fact),
-    }
-
-
-def render_summary(panels: dict[str, DataFrame]) -> DataFrame:
-    """One row per panel with its number of rows."""
-    parts = [df.agg(F.count("*").cast("bigint").alias("rows")).select(
-        F.lit(name).alias("panel"), "rows") for name, df in panels.items()]
-    return reduce(DataFrame.unionByName, parts)
+    reports.filter_report(reports.reporting_dataset(fact, marts.date_dim.read(), store_dim), store_id=store_id,
+                          dept_id=dept_id, is_holiday=is_holiday, store_size=store_size).write.parquet(f"{folder}/detail")
+    rpt = spark.read.parquet(f"{folder}/detail")
+    for factor, series in (("fuel_price", "store_type"), ("temperature", "year"), ("cpi", "store_type"),
+                           ("unemployment", "store_type")):
+        reports.factor_points(rpt, factor, series).write.parquet(f"{folder}/sales_vs_{factor}")
+    reports.fact_history(fact).write.parquet(f"{folder}/fact_history")
+
+    id_order = lambda column: F.coalesce(F.col(column), F.lit(2**63 - 1))
+    panels = [_points("store_options", reports.store_options(fact), "store_id", order=id_order("store_id")),
+              _points("dept_options", reports.dept_options(fact), "dept_id", order=id_order("dept_id")),
+              _points("store_size_options", reports.store_size_options(store_dim), "store_size", order=F.col("store_size"))]
+    if not rpt.isEmpty():
+        sales, largest_first, by_date = "weekly_sales", -F.col("weekly_sales"), F.unix_date("store_date")
+        marks = (reports.markdown_impact(rpt).where(F.col("store_type").isNotNull()).groupBy("markdown", "store_type")
+                 .agg(reports.mean(sales).alias(sales)))
+        panels += [
+            _numbers("kpis", reports.kpis(rpt), ["total_sales", "avg_sales", "num_stores", "num_departments"]),
+            _points("sales_trend", reports.sales_trend(rpt), "store_date", "is_holiday_label", sales, by_date),
+            _points("sales_by_store", reports.sales_by_store(rpt), "store_id", None, sales, largest_first),
+            _points("sales_by_dept", reports.sales_by_dept(rpt), "dept_id", None, sales, largest_first),
+            _points("sales_by_holiday", reports.sales_by_holiday(rpt), "is_holiday_label", None, sales),
+            _points("sales_by_store_type", reports.sales_by_store_type(rpt), "store_type", None, sales),
+            _points("sales_by_year", reports.sales_by_year(rpt), "year", None, sales, F.col("year")),
+            _points("sales_by_month", reports.sales_by_month(rpt), "month_num", "month_name", sales, F.col("month_num")),
+            _points("sales_by_date", reports.sales_by_date(rpt), "store_date", None, sales, by_date),
+            _points("sales_by_type_month", reports.sales_by_type_month(rpt), "year_month", "store_type", sales),
+            _points("fuel_by_year_type", reports.fuel_by_year_type(rpt), "year", "store_type", "fuel_price", F.col("year")),
+            _points("sales_by_store_size", reports.sales_by_store_size(rpt), "store_size", "store_type", sales,
+                    F.col("store_size")),
+            _numbers("scd_summary", reports.scd_summary(fact, store_dim),
+                     ["store_dim_rows", "current_fact_rows", "historical_fact_rows"]),
+            _points("markdown_impact", marks, "markdown", "store_type", sales)]
+    order = [F.col("_order"), F.col("label").asc_nulls_last(), F.col("series").asc_nulls_last()]
+    return number_rows(reduce(DataFrame.unionByName, panels), ["panel"], order).select(
+        "panel", F.col("row_no").cast("int"), "label", "series", "value")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.operators import analytics, dimensions, history, quality, reports, scd2, staging
-from tillroll.plans import replay
-from tillroll.plans.marts import MartTables, stage_feeds
+from tillroll.plans import dashboard, replay
+from tillroll.plans.marts import MartTables, refresh_marts, stage_feeds
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, tables
 from tillroll.sources.snapshot import SnapshotTable
@@ -339,12 +339,26 @@ def ingest_rejects(spark, feed_dir):
     return landing.read_quarantine(quarantine)
 
 
+def refresh_from_landed_files(spark, feed_dir):
+    """The fact after two runs, ingestion of the landed files and a third run over all raw rows."""
+    marts = replay.replay_marts(spark, feed_dir, replay.TWO_RUNS, root=fresh_folder(spark, "build"))
+    warehouse = fresh_folder(spark, "ingest")
+    for name in _RAW_OF_FEED:
+        ingest_feed(spark, feed_dir, name, warehouse)
+    sales, stores, features = (SnapshotTable(spark, f"{warehouse}/{table}", schema).read()
+                               for table, schema in _RAW_OF_FEED.values())
+    feeds = tables.RawFeeds(sales, stores, features, tables.scan_source(spark, feed_dir, tables.ADJUSTMENTS_TABLE))
+    refresh_marts(spark, feeds, marts, replay.THIRD_RUN.run_ts)
+    return marts.fact()
+
+
 # -- dashboard refresh, forecast and clusters ---------------------------------------------
 def dashboard_render(spark, feed_dir):
-    from tillroll.plans import dashboard
-    panels = dashboard.render_dashboard(spark, _marts(spark, feed_dir), store_id=1,
-                                        is_holiday=True)
-    return dashboard.render_summary(panels)
+    return dashboard.dashboard_data(spark, _marts(spark, feed_dir), store_id=1, is_holiday=True)
+
+
+def dashboard_data(spark, feed_dir):
+    return dashboard.dashboard_data(spark, _marts(spark, feed_dir))
 
 
 def weekly_sales_forecast(spark, feed_dir):
@@ -371,3 +385,17 @@ def markdown_lift(spark, feed_dir):
 
 def store_feed_gaps(spark, feed_dir):
     return quality.store_feed_gaps(_staged_sales(spark, feed_dir), stage_stores(spark, feed_dir))
+
+
+def reconcile_sales_layers(spark, feed_dir):
+    return quality.reconcile_sales_layers(tables.scan_source(spark, feed_dir, tables.SALES_TABLE),
+                                          _staged_sales(spark, feed_dir), _marts(spark, feed_dir).fact(),
+                                          _rpt(spark, feed_dir))
+
+
+def factor_lag_effects(spark, feed_dir):
+    return analytics.factor_lag_effects(_rpt(spark, feed_dir), staging.latest_features(stage_features(spark, feed_dir)))
+
+
+def missing_sales_weeks(spark, feed_dir):
+    return analytics.missing_sales_weeks(_staged_sales(spark, feed_dir))

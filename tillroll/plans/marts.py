@@ -19,7 +19,6 @@ Order of a run:
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ class MartTables:
     store_dim: SnapshotTable
     sales_fact: SnapshotTable
     root: str
-    stg_sales: SnapshotTable | None = None
+    stg_sales: SnapshotTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, sales_scale: int = 0) -> "MartTables":
@@ -127,15 +126,14 @@ def prior_state(marts: MartTables) -> DataFrame:
     return _read_fact_paths(marts.sales_fact, current, m["base_path"])
 
 
-def materialize_staged_sales(spark: SparkSession, staged: DataFrame, root: str) -> tuple[DataFrame, str]:
+def materialize_staged_sales(marts: MartTables, staged: DataFrame) -> tuple[DataFrame, str]:
     """Write staged sales once for this run and read them back (lineage cut).
 
     The folder is published as the marts' staged-sales table when the run
     completes, so analyses of staged sales read it instead of staging again.
     """
-    folder = f"{root}/stg_sales/data/run-{uuid.uuid4().hex[:12]}"
-    staged.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder), folder
+    folder = marts.stg_sales.write_folder(staged, "run")
+    return marts.stg_sales.spark.read.parquet(folder), folder
 
 
 def publish_dimensions(marts: MartTables, staged: StagedFeeds, run_ts: str) -> tuple[DataFrame, DataFrame]:
@@ -172,9 +170,7 @@ def plan_fact_run(marts: MartTables, staged: StagedFeeds, date_dim: DataFrame,
 
 def write_fact_run(marts: MartTables, rows: DataFrame, run_ts: str) -> str:
     """Write the run's folder, partitioned by ``is_current``; publishes nothing."""
-    folder = f"{marts.sales_fact.root}/data/run={_tag(run_ts)}-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").partitionBy("is_current").parquet(folder)
-    return folder
+    return marts.sales_fact.write_folder(rows, f"run={_tag(run_ts)}", ["is_current"])
 
 
 def publish_fact_run(marts: MartTables, folder: str, run_ts: str, meta: dict | None = None,
@@ -200,14 +196,13 @@ def refresh_marts(spark: SparkSession, feeds: RawFeeds, marts: MartTables, run_t
     """
     before = marts.sales_fact.version() or 0
     staged = stage_feeds(feeds, sales_scale)
-    sales, staged_folder = materialize_staged_sales(spark, staged.sales, marts.root)
+    sales, staged_folder = materialize_staged_sales(marts, staged.sales)
     staged = StagedFeeds(sales, staged.stores, staged.features)
     date_dim, store_dim = publish_dimensions(marts, staged, run_ts)
     rows = plan_fact_run(marts, staged, date_dim, run_ts, guard_duplicate_keys)
     folder = write_fact_run(marts, rows, run_ts)
     version = publish_fact_run(marts, folder, run_ts, meta, after=before)
-    if marts.stg_sales is not None:
-        marts.stg_sales.publish([staged_folder], {"run_ts": run_ts})
+    marts.stg_sales.publish([staged_folder], {"run_ts": run_ts})
     result = RunResult(run_ts, version)
     if run_checks:
         checks = check_marts(marts.date_dim.read(), marts.store_dim.read(), marts.fact())

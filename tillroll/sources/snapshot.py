@@ -36,6 +36,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._written: list[str] = []
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -133,7 +134,43 @@ class SnapshotTable:
     # -- data ----------------------------------------------------------------------
     def new_folder(self, tag: str) -> str:
         """A folder for one write attempt; never reused, never published partially."""
-        return f"{self.root}/data/{tag}-{uuid.uuid4().hex[:12]}"
+        self._written.append(f"{self.root}/data/{tag}-{uuid.uuid4().hex[:12]}")
+        return self._written[-1]
+
+    def data_files(self, folder: str | None = None) -> list[str]:
+        """Parquet files stored for the table or below one of its folders, those of stopped writes included."""
+        path = self._Path(folder or f"{self.root}/data")
+        if not self._fs.exists(path):
+            return []
+        found, files = [], self._fs.listFiles(path, True)
+        while files.hasNext():
+            found.append(files.next().getPath().toUri().getPath())
+        return [x for x in found if x.endswith(".parquet")]
+
+    def unneeded_files(self) -> list[str]:
+        """Stored data files that the published version does not read."""
+        needed = {file for path in self.paths() for file in self.data_files(path)}
+        return [x for x in self.data_files() if x not in needed]
+
+    def reclaim(self) -> int:
+        """Delete what this object wrote and the published version does not need; returns the data files deleted.
+
+        That is data which later versions replaced or a stopped write left.
+        Call it between writes.  Earlier versions can no longer be read
+        afterwards.  Folders of other writers and earlier sessions stay;
+        :meth:`unneeded_files` lists them.
+        """
+        m = self.manifest() or {"paths": [], "meta": {}}
+        needed = set(m["paths"]).union(*(x for x in m["meta"].values() if isinstance(x, list)))
+        deleted = 0
+        for folder in [x for x in self._written if x not in needed and self.folder_exists(x)]:
+            parts = [folder]
+            if any(x.startswith(f"{folder}/") for x in needed):
+                parts = [f"{folder}/{x.getPath().getName()}" for x in self._fs.listStatus(self._Path(folder)) if x.isDirectory()]
+            for part in (x for x in parts if x not in needed):
+                deleted += len(self.data_files(part))
+                self._fs.delete(self._Path(part), True)
+        return deleted
 
     def folder_exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
