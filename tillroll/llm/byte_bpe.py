@@ -14,7 +14,9 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,7 @@ from tillroll.llm.batches import map_slices, texts_of
 
 #: Pieces of text that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A new piece starts at every space, except at one within or at the end of other white space.
-INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: A new piece starts at every such space.
 SPACE_BEFORE_TEXT = re.compile(r" (?=\S)")
 #: Letters that certainly end where the match ends.
 WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-@\[-`{-~\s]|\Z)")
@@ -66,6 +67,36 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class LearnedPieces(dict):
+    """Ids of pieces of text that follow a space, encoded when first asked for.
+
+    The letters at the start of a piece are remembered as a piece of their own,
+    as they recur before other punctuation.  A piece that starts with white
+    space is a KeyError: the space before it may not start a new piece.
+    """
+
+    def __init__(self, encode_word: Callable[[str], bytes], encode_text: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode_word, self.encode_text, self.rests = encode_word, encode_text, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace():
+            raise KeyError(piece)
+        word = x.group() if (x := WORD.match(piece)) else ""
+        if word == piece:
+            ids = self.encode_word(word)
+        else:
+            rest = piece[len(word):] if word else f" {piece}"
+            if (after := self.rests.get(rest)) is None:
+                after = self.encode_text(rest)
+                if len(self.rests) < REMEMBERED_PIECES // 10:
+                    self.rests[rest] = after
+            ids = (self[word] if word else b"") + after
+        if len(self) < REMEMBERED_PIECES:  # frequent pieces are among the first
+            self[piece] = ids
+        return ids
+
+
 class ByteCoder:
     """Encodes and decodes with one tokenizer definition; kept for the life of a worker process."""
 
@@ -75,7 +106,8 @@ class ByteCoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.pieces = LearnedPieces(self._encode_word, lambda x: self._encode_whole([x])[0])
         self.tokens = self._token_bytes(definition)
         self.characters = dict(enumerate(byte_characters()))
 
@@ -92,37 +124,25 @@ class ByteCoder:
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         return [_packed(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _written(self, word: str) -> str:
+        """A space and letters in the characters of the byte table."""
+        return f" {word}".encode().decode("latin-1").translate(self.characters)
+
     def _encode_word(self, word: str) -> bytes:
         """Ids of a space and letters, which are one piece and so need only the merges."""
-        written = f" {word}".encode().decode("latin-1").translate(self.characters)
-        return _packed([x.id for x in self.tokenizer.model.tokenize(written)])
-
-    def _learn(self, pieces: list[str]) -> list[str]:
-        """Encode new pieces; returns all that are now remembered for them.
-
-        The letters at the start of a piece are remembered as a piece of their
-        own, as they recur before other punctuation.
-        """
-        words = [x.group() if (x := WORD.match(piece)) else "" for piece in pieces]
-        new_words = [x for x in set(words) if x and x not in self.pieces]
-        self.pieces.update((x, self._encode_word(x)) for x in new_words)
-        rests = [piece[len(word):] if word else f" {piece}" for piece, word in zip(pieces, words, strict=True)]
-        distinct = list(set(rests))
-        ids = dict(zip(distinct, self._encode_whole(distinct), strict=True))
-        self.pieces.update((piece, (self.pieces[word] if word else b"") + ids[rest])
-                           for piece, word, rest in zip(pieces, words, rests, strict=True))
-        return pieces + new_words
+        return _packed([x.id for x in self.model.tokenize(self._written(word))])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [SPACE_BEFORE_TEXT.split(x) if INNER_SPACE.search(x) else x.split(" ") for x in texts]
-        firsts = self._encode_whole([row.pop(0) for row in cut])
-        learned = self._learn([x for x in set().union(*cut) if x not in self.pieces])
-        rows = [first + b"".join(map(self.pieces.__getitem__, row)) for first, row in zip(firsts, cut, strict=True)]
-        if len(self.pieces) > REMEMBERED_PIECES:  # frequent pieces are among the first, so the latest go
-            for piece in learned:
-                self.pieces.pop(piece, None)
-        return rows
+        cut = [x.split(" ") for x in texts]
+        firsts, get = self._encode_whole([row[0] for row in cut]), self.pieces.__getitem__
+        for k, row in enumerate(cut):
+            try:
+                firsts[k] += b"".join(map(get, islice(row, 1, None)))
+            except KeyError:  # spaces next to other white space: cut only before text
+                first, *rest = SPACE_BEFORE_TEXT.split(texts[k])
+                firsts[k] = self._encode_whole([first])[0] + b"".join(map(get, rest))
+        return firsts
 
     def offsets(self, texts: list[str]) -> list[list[int]]:
         """The code point at which each token starts; tokens within one character share it."""

@@ -38,19 +38,23 @@ BLOCKS_AT_ONCE = 32
 FILE_TOKENS = 1 << 24
 
 
-def _packed_tokens(docs: DataFrame, definition: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """Each document's ids with the end id, packed, and their number."""
+def _packed_tokens(docs: DataFrame, definition: str, end_id: int, size: int, id_col: str, text_col: str) -> DataFrame:
+    """Each document's ids with the end id, packed, and their number; each task ends with a row of its ids' ``counts``."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack, end = zstandard.ZstdCompressor(1), np.array([end_id], "<u4").tobytes()
+        names, counts = ["doc_id", "n_tokens", "packed", "counts"], np.zeros(size, np.int64)
         for batch in slices(batches):
             rows = [x + end for x in _coder(shared.value).encode([x or "" for x in batch.column(1).to_pylist()])]
+            counts += np.bincount(np.frombuffer(b"".join(rows), "<u4"), minlength=size)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).cast(pa.int64()), pa.array([len(x) // 4 for x in rows], pa.int64()),
-                pa.array([pack.compress(_planes(x)) for x in rows], pa.binary())], ["doc_id", "n_tokens", "packed"])
+                pa.array([pack.compress(_planes(x)) for x in rows], pa.binary()), pa.nulls(len(rows), pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                                          pa.array([pack.compress(counts.astype("<i8").tobytes())])], names)
 
-    return docs.select(id_col, text_col).mapInArrow(encode, "doc_id long, n_tokens long, packed binary")
+    return docs.select(id_col, text_col).mapInArrow(encode, "doc_id long, n_tokens long, packed binary, counts binary")
 
 
 def _planes(ids: bytes) -> bytes:
@@ -67,13 +71,15 @@ def _token_counts(tokens: DataFrame, size: int) -> np.ndarray:
     """How often each id occurs in all documents; one row per id reaches the driver."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in slices(batches):
-            total += np.bincount(np.concatenate([_unpacked(x) for x in batch.column(0).to_pylist()]), minlength=size)
+        for batch in batches:
+            for packed in batch.column(0):
+                total += np.frombuffer(zstandard.decompress(packed.as_py()), "<i8")
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
     counts = np.zeros(size, np.int64)
-    for row in tokens.select("packed").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
+    found = tokens.where("counts is not null").select("counts").mapInArrow(count, "token long, n long")
+    for row in found.groupBy("token").agg(F.sum("n").alias("n")).collect():
         counts[row.token] = row.n
     return counts
 
@@ -118,9 +124,9 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     """Encode all documents into ``folder``; returns one row per file (name, order, number of tokens)."""
     spark = docs.sparkSession
     at = fresh_folder(spark, "token_ids")
-    _packed_tokens(docs, definition, end_id, id_col, text_col).write.option("compression", "none").parquet(at)
-    tokens = spark.read.parquet(at)
     size = max(end_id + 1, len(_coder(definition).tokens))
+    _packed_tokens(docs, definition, end_id, size, id_col, text_col).write.option("compression", "none").parquet(at)
+    tokens = spark.read.parquet(at)
     frequencies = scaled_frequencies(_token_counts(tokens, size))
     with new_file(folder, "frequencies") as out:
         out.write(frequencies.astype("<i8").tobytes())
@@ -142,7 +148,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
             writer.close(doc_ids, lengths)
         yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([order], pa.int32()), pa.array([sum(lengths)], pa.int64())], ["name", "part", "n_tokens"])
 
-    ordered = tokens.repartitionByRange(max(1, -(-total // FILE_TOKENS)), "doc_id").sortWithinPartitions("doc_id")
+    ordered = tokens.where("counts is null").drop("counts").repartitionByRange(max(1, -(-total // FILE_TOKENS)), "doc_id").sortWithinPartitions("doc_id")
     written = f"{fresh_folder(spark, 'token_files')}"
     ordered.mapInArrow(write, "name string, part int, n_tokens long").write.parquet(written)
     return spark.read.schema("name string, part int, n_tokens long").parquet(written)
@@ -216,5 +222,5 @@ def token_file_report(spark: SparkSession, sf_dir: str, tokenizer_dir: str | Non
     files = write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), definition, 0, folder)
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    return read_token_files(files, folder).join(F.broadcast(starts), "part").select(
+    return read_token_files(files, folder).join(starts, "part").select(
         "doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
