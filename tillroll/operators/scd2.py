@@ -83,9 +83,13 @@ def expire_versions(current: DataFrame, changed: DataFrame, run_ts: str,
                     key: list[str] = KEY) -> DataFrame:
     """Close current rows whose key changed: end and update time become the
     run time, the flag false, all else is kept."""
+    return closed(current.join(changed.select(*key).distinct(), key, "left_semi"), run_ts)
+
+
+def closed(rows: DataFrame, run_ts: str) -> DataFrame:
+    """Current rows as this run closes them."""
     ts = audit_stamp(run_ts)
-    hit = current.join(changed.select(*key).distinct(), key, "left_semi")
-    return (hit.withColumn("update_ts", ts).withColumn("vrsn_end_date", ts)
+    return (rows.withColumn("update_ts", ts).withColumn("vrsn_end_date", ts)
             .withColumn("is_current", F.lit(False)).select(*schemas.FACT_COLUMNS))
 
 

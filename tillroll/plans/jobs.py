@@ -38,8 +38,8 @@ def _rpt(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _staged_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Staged sales over all loads, as the last run of the marts published them."""
-    return _marts(spark, feed_dir).stg_sales.read()
+    """Staged sales over all loads, as the last run of the marts left them."""
+    return _marts(spark, feed_dir).staged_sales()
 
 
 # -- staging and dimensions ------------------------------------------------------------

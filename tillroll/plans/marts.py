@@ -1,19 +1,20 @@
 """One scheduled run of the marts: raw feeds to date dimension, store
 dimension and versioned sales fact.
 
-Order of a run:
-
-1. Stage the three feeds.  Staged sales feed three models, so they are
-   written once to a run folder and read back instead of being deduplicated
-   three times.
-2. Rebuild and publish both dimensions.
-3. Version the fact against its current rows and write the run's folder,
-   partitioned by ``is_current``: the rows this run closes and every row that
-   is current afterwards.
-4. Publish the fact: closed folders of earlier runs plus this run's folder.
-   Until this step the previous version stays in force, so a run stopped at
-   any point leaves the published fact whole and can simply be started again.
-5. Run the declared data-quality checks on the published marts.
+Staged sales, staged factors and the fact's current rows are stored by cell, a
+bucket of stores and a month.  A run:
+
+1. folds the loads that came since the last run into the staged feeds;
+2. rebuilds and publishes both dimensions;
+3. compares the cells that these loads touched with the fact's current rows,
+   and versions the cells in which a row differs.  Only their current rows are
+   written anew, next to the rows that the run closes.  Source rows with an
+   incomplete key open a version on every run, which is added to a cell of its own;
+4. publishes the fact in one step: its manifest names the closed and current
+   folders and the staged state that they follow from.  Until then the previous
+   version stays in force, fact and staged feeds alike, so a run stopped at any
+   point can simply be started again;
+5. runs the declared data-quality checks on the published marts.
 """
 
 from __future__ import annotations
@@ -22,33 +23,44 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import dimensions, scd2, staging
 from tillroll.operators.quality import check_marts, check_unique
+from tillroll.plans.folding import INCOMPLETE, Folded, FoldedFeed, cell_of, distinct_cells, month_of
 from tillroll.sources.snapshot import SnapshotTable
 from tillroll.sources.tables import RawFeeds
 
+#: Cell of closed versions; they are written once and never compared.
+CLOSED = "closed"
+STORE_BUCKETS = 4
+
 
 @dataclass
 class MartTables:
-    """Where the three marts of one warehouse are published."""
+    """Where the three marts of one warehouse are published.
+
+    ``store_buckets`` counts for the first run: choose it so that a bucket's
+    month is worth a file (some hundred MB) or more.
+    """
 
     date_dim: SnapshotTable
     store_dim: SnapshotTable
     sales_fact: SnapshotTable
     root: str
-    stg_sales: SnapshotTable
+    staged: SnapshotTable
+    sales_scale: int = 0
+    store_buckets: int = STORE_BUCKETS
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, sales_scale: int = 0) -> "MartTables":
+    def at(cls, spark: SparkSession, root: str, sales_scale: int = 0, store_buckets: int = STORE_BUCKETS) -> "MartTables":
         root = root.rstrip("/")
         return cls(SnapshotTable(spark, f"{root}/date_dim", schemas.DATE_DIM),
                    SnapshotTable(spark, f"{root}/store_dim", schemas.STORE_DIM),
                    SnapshotTable(spark, f"{root}/sales_fact", schemas.sales_fact(sales_scale)),
-                   root,
-                   SnapshotTable(spark, f"{root}/stg_sales", schemas.stg_sales(sales_scale)))
+                   root, SnapshotTable(spark, f"{root}/staged"), sales_scale, store_buckets)
 
     def fact(self) -> DataFrame:
         return read_fact(self.sales_fact)
@@ -56,14 +68,47 @@ class MartTables:
     def current_fact(self) -> DataFrame:
         return scd2.current_rows(self.fact(), True)
 
+    def staged_sales(self) -> DataFrame:
+        """Staged sales as the published fact was built from them."""
+        state = self.sales_fact.meta().get("sales")
+        schema = schemas.stg_sales(self.sales_scale)
+        if state is None:
+            return self.staged.spark.createDataFrame([], schema)
+        return self.staged.spark.read.schema(schema).parquet(*state["cells"].values())
+
+    def reclaim(self) -> dict[str, int]:
+        """Delete what these objects wrote and no published mart needs; returns the data files deleted per table."""
+        meta = self.sales_fact.meta()
+        states = [meta[x] for x in ("sales", "features") if x in meta]
+        needed = [path for x in states for path in (*x["cells"].values(), x["ledger"])] + [meta.get("adjustments") or ""]
+        deleted = {name: getattr(self, name).reclaim() for name in ("date_dim", "store_dim", "sales_fact")}
+        return deleted | {"staged": self.staged.reclaim(needed)}
+
 
 @dataclass
 class StagedFeeds:
+    """Staged feeds as DataFrames."""
     sales: DataFrame
     stores: DataFrame
     features: DataFrame
 
 
+@dataclass
+class FoldedFeeds:
+    """The stored state of the staged feeds after a run has folded in new loads."""
+    sales: Folded
+    features: Folded
+    stores: DataFrame
+    adjustments: str | None
+
+
+@dataclass
+class FactPlan:
+    """Rows to write, and the cells whose current rows they replace."""
+    rows: DataFrame | None
+    replaced: set[str]
+
+
 @dataclass
 class RunResult:
     run_ts: str
@@ -85,61 +130,89 @@ def stage_feeds(feeds: RawFeeds, sales_scale: int = 0) -> StagedFeeds:
 
 def _folder_schema(fact_schema: T.StructType) -> T.StructType:
     """Schema of the fact's data folders: the columns plus the folder
-    partitions ``run`` and ``is_current``, declared so reads infer nothing."""
+    partitions, declared so reads infer nothing."""
     cols = [f for f in fact_schema.fields if f.name != "is_current"]
-    return T.StructType(cols + [T.StructField("run", T.StringType()),
-                                T.StructField("is_current", T.BooleanType())])
+    return T.StructType(cols + [T.StructField("run", T.StringType()), T.StructField("is_current", T.BooleanType()),
+                                T.StructField("cell", T.StringType())])
 
 
-def _read_fact_paths(table: SnapshotTable, paths: list[str], base_path: str) -> DataFrame:
-    df = (table.spark.read.schema(_folder_schema(table.schema)).option("basePath", base_path)
+def _read_fact_paths(table: SnapshotTable, paths: list[str]) -> DataFrame:
+    if not paths:
+        return table.spark.createDataFrame([], table.schema)
+    df = (table.spark.read.schema(_folder_schema(table.schema)).option("basePath", f"{table.root}/data")
           .parquet(*paths))
     return df.select(*[f.name for f in table.schema.fields])
 
 
 def read_fact(table: SnapshotTable) -> DataFrame:
     """All published versions of the fact, in schema order."""
-    m = table.manifest()
-    if m is None or not m["paths"]:
-        return table.spark.createDataFrame([], table.schema)
-    return _read_fact_paths(table, m["paths"], m["base_path"])
+    return _read_fact_paths(table, table.paths())
 
 
 def _tag(run_ts: str) -> str:
     return re.sub(r"[^0-9]", "", run_ts)[:14]
 
 
-def _split_paths(table: SnapshotTable) -> tuple[list[str], list[str]]:
-    """Published folders of closed versions and of current versions."""
-    closed, current = [], []
-    for p in table.paths():
-        (current if p.endswith("is_current=true") else closed).append(p)
-    return closed, current
+def _cell(path: str) -> str:
+    return path.rsplit("cell=", 1)[1]
 
 
-def prior_state(marts: MartTables) -> DataFrame:
-    """The fact's current rows, or a typed empty set before the first run."""
-    _, current = _split_paths(marts.sales_fact)
-    m = marts.sales_fact.manifest()
-    if not current:
-        return marts.sales_fact.spark.createDataFrame([], marts.sales_fact.schema)
-    return _read_fact_paths(marts.sales_fact, current, m["base_path"])
+def prior_state(marts: MartTables, cells: set[str] | None = None) -> DataFrame:
+    """The fact's current rows, of some cells or all, or a typed empty set before the first run."""
+    return _read_fact_paths(marts.sales_fact, [x for x in marts.sales_fact.paths()
+                                               if _cell(x) != CLOSED and (cells is None or _cell(x) in cells)])
 
 
-def materialize_staged_sales(marts: MartTables, staged: DataFrame) -> tuple[DataFrame, str]:
-    """Write staged sales once for this run and read them back (lineage cut).
+def _sales_feed(marts: MartTables, buckets: int, adjustments: DataFrame | None) -> FoldedFeed:
+    columns = [f.name for f in schemas.stg_sales(marts.sales_scale).fields]
+
+    def finish(latest: DataFrame) -> DataFrame:
+        rows = latest.withColumn("reported_sales", F.col("weekly_sales"))
+        if adjustments is not None:
+            rows = staging.adjust_measure(rows, adjustments, schemas.SALES_KEY, "weekly_sales")
+        return rows.select(*columns, "reported_sales")
+
+    schema = T.StructType([*schemas.stg_sales(marts.sales_scale).fields,
+                           T.StructField("reported_sales", T.DecimalType(18, marts.sales_scale))])
+    return FoldedFeed(marts.staged, schema, cell_of(month_of("sales_date"), buckets),
+                      lambda raw: staging.type_sales(raw, marts.sales_scale), staging.latest_sales, finish,
+                      lambda stored: stored.withColumn("weekly_sales", F.col("reported_sales")).drop("reported_sales"))
 
-    The folder is published as the marts' staged-sales table when the run
-    completes, so analyses of staged sales read it instead of staging again.
-    """
-    folder = marts.stg_sales.write_folder(staged, "run")
-    return marts.stg_sales.spark.read.parquet(folder), folder
 
+def _features_feed(marts: MartTables, buckets: int) -> FoldedFeed:
+    schema = T.StructType([f for f in schemas.STG_FEATURES.fields if f.name != "is_holiday"])
+    return FoldedFeed(marts.staged, schema, cell_of(month_of("sales_date"), buckets, ("store_id",)),
+                      staging.stage_features, staging.latest_features,
+                      lambda latest: latest.select(*schema.names))
 
-def publish_dimensions(marts: MartTables, staged: StagedFeeds, run_ts: str) -> tuple[DataFrame, DataFrame]:
-    tag = _tag(run_ts)
-    marts.date_dim.overwrite(dimensions.date_dim(staged.sales, run_ts), tag, {"run_ts": run_ts})
-    marts.store_dim.overwrite(dimensions.store_dim(staged.sales, staged.stores, run_ts), tag,
+
+def _readjusted_cells(marts: MartTables, feeds: RawFeeds, buckets: int) -> tuple[str | None, set[str]]:
+    """A copy of the adjustments, and the cells whose adjustments changed since the last run."""
+    before = marts.sales_fact.meta().get("adjustments")
+    columns = [*schemas.SALES_KEY, "delta"]
+    now = None if feeds.adjustments is None else feeds.adjustments.select(*columns)
+    at = None if now is None else marts.staged.write_folder(now, "adjustments")
+    tables = [marts.staged.spark.createDataFrame([], schemas.ADJUSTMENTS).select(*columns) if x is None
+              else marts.staged.spark.read.parquet(x) for x in (before, at)]
+    changed = tables[0].exceptAll(tables[1]).unionByName(tables[1].exceptAll(tables[0]))
+    return at, distinct_cells(changed, cell_of(month_of("sales_date"), buckets)) if marts.sales_fact.exists() else set()
+
+
+def fold_feeds(marts: MartTables, feeds: RawFeeds) -> FoldedFeeds:
+    """Bring the stored state of the staged feeds up to date; publishes nothing."""
+    meta = marts.sales_fact.meta()
+    buckets = meta.get("store_buckets", marts.store_buckets)
+    adjustments, readjusted = _readjusted_cells(marts, feeds, buckets)
+    return FoldedFeeds(
+        _sales_feed(marts, buckets, feeds.adjustments).fold(feeds.sales, meta.get("sales"), readjusted),
+        _features_feed(marts, buckets).fold(feeds.features, meta.get("features")),
+        staging.stage_stores(feeds.stores), adjustments)
+
+
+def publish_dimensions(marts: MartTables, staged: FoldedFeeds, run_ts: str) -> tuple[DataFrame, DataFrame]:
+    tag, sales = _tag(run_ts), staged.sales.read()
+    marts.date_dim.overwrite(dimensions.date_dim(sales, run_ts), tag, {"run_ts": run_ts})
+    marts.store_dim.overwrite(dimensions.store_dim(sales, staged.stores, run_ts), tag,
                               {"run_ts": run_ts})
     return marts.date_dim.read(), marts.store_dim.read()
 
@@ -148,62 +221,105 @@ class DuplicateFactKeys(ValueError):
     """The desired fact state holds a complete key more than once."""
 
 
-def plan_fact_run(marts: MartTables, staged: StagedFeeds, date_dim: DataFrame,
-                  run_ts: str, guard_duplicate_keys: bool = False) -> DataFrame:
-    """Rows of this run's fact folder (closed now, or current afterwards).
+def _repeated_dates(date_dim: DataFrame) -> dict[str, int]:
+    """Dates with several rows in the date dimension, which multiply their sales; bounded by the calendar."""
+    return {str(r.date_id): r.n_records for r in check_unique(date_dim, ["date_id"]).collect()}
+
+
+def _source(staged: FoldedFeeds, date_dim: DataFrame, cells: set[str]) -> DataFrame:
+    """Desired state of the fact in some cells.  Incomplete rows may have a store, so they look through all factors."""
+    parts = [scd2.fact_source(staged.sales.read(cells - {INCOMPLETE}), date_dim, staged.features.read(cells))]
+    if INCOMPLETE in cells and INCOMPLETE in staged.sales.cells:
+        parts.append(scd2.fact_source(staged.sales.read({INCOMPLETE}), date_dim, staged.features.read()))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def plan_fact_run(marts: MartTables, staged: FoldedFeeds, date_dim: DataFrame, run_ts: str,
+                  guard_duplicate_keys: bool = False, close_vanished: bool = False) -> FactPlan:
+    """What this run writes to the fact: rows that it closes, and current rows of the cells that change.
 
     A date loaded with both holiday flags has two date-dimension rows and so
     doubles its sales in the desired state.  By default that is versioned as
     it is (the uniqueness check reports the date); with
     ``guard_duplicate_keys`` the run stops before writing anything.
+
+    With ``close_vanished``, current rows whose key no source row equals are
+    closed too.
     """
-    last = marts.sales_fact.meta().get("run_ts")
+    meta = marts.sales_fact.meta()
+    last = meta.get("run_ts")
     if last is not None and run_ts <= last:
         raise ValueError(f"run time {run_ts} must be later than the last published run {last}")
-    source = scd2.fact_source(staged.sales, date_dim, staging.latest_features(staged.features))
+    old, new = meta.get("repeated_dates", {}), _repeated_dates(date_dim)
+    months = {k[:6] for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    cells = set(staged.sales.cells)
+    touched = staged.sales.touched | staged.features.touched | {x for x in cells if x.split("_")[0] in months}
+    touched = cells if last is None or close_vanished else touched & cells
     if guard_duplicate_keys:
-        repeated = check_unique(source, schemas.FACT_KEY).limit(5).collect()
+        repeated = check_unique(_source(staged, date_dim, touched), schemas.FACT_KEY).limit(5).collect()
         if repeated:
             raise DuplicateFactKeys(f"fact keys occur more than once: {repeated}")
-    return scd2.plan_versions(prior_state(marts), source, run_ts)
-
-
-def write_fact_run(marts: MartTables, rows: DataFrame, run_ts: str) -> str:
-    """Write the run's folder, partitioned by ``is_current``; publishes nothing."""
-    return marts.sales_fact.write_folder(rows, f"run={_tag(run_ts)}", ["is_current"])
-
-
-def publish_fact_run(marts: MartTables, folder: str, run_ts: str, meta: dict | None = None,
-                     after: int | None = None) -> int:
-    """Make the written run folder part of the fact, published after version ``after``."""
-    closed, _ = _split_paths(marts.sales_fact)
-    fresh = [f"{folder}/is_current={flag}" for flag in ("false", "true")]
-    fresh = [p for p in fresh if marts.sales_fact.folder_exists(p)]
-    prior = marts.sales_fact.meta()
-    runs = prior.get("runs", []) + [run_ts]
-    return marts.sales_fact.publish(closed + fresh, {**prior, **(meta or {}), "run_ts": run_ts,
-                                                     "runs": runs},
-                                    base_path=f"{marts.sales_fact.root}/data", after=after)
-
-
-def refresh_marts(spark: SparkSession, feeds: RawFeeds, marts: MartTables, run_ts: str,
-                  sales_scale: int = 0, run_checks: bool = True,
-                  meta: dict | None = None, guard_duplicate_keys: bool = False) -> RunResult:
+    cell = _fact_cell(meta.get("store_buckets", marts.store_buckets))
+    if last is None:
+        return FactPlan(scd2.scd2_initial(_source(staged, date_dim, cells), run_ts), set())
+    touched -= {INCOMPLETE}
+    changed, gone = set(), None
+    if touched:
+        changed = distinct_cells(scd2.detect_changes(_source(staged, date_dim, touched), prior_state(marts, touched)), cell)
+    if close_vanished:
+        key = schemas.FACT_KEY
+        gone = prior_state(marts).join(_source(staged, date_dim, cells).select(*key).distinct(), key, "left_anti")
+        changed |= distinct_cells(gone, cell)
+    if not changed and INCOMPLETE not in cells:
+        return FactPlan(None, set())
+    current = prior_state(marts, changed)
+    if gone is not None:
+        current = current.join(_source(staged, date_dim, changed).select(*schemas.FACT_KEY).distinct(), schemas.FACT_KEY, "left_semi")
+    rows = scd2.plan_versions(current, _source(staged, date_dim, changed | {INCOMPLETE}), run_ts)
+    return FactPlan(rows if gone is None else rows.unionByName(scd2.closed(gone, run_ts)), changed)
+
+
+def _fact_cell(buckets: int):
+    return cell_of(F.floor(F.col("date_id") / 100).cast("long"), buckets)
+
+
+def write_fact_run(marts: MartTables, plan: FactPlan, run_ts: str) -> str | None:
+    """Write the run's folder, partitioned by ``is_current`` and cell; publishes nothing."""
+    if plan.rows is None:
+        return None
+    buckets = marts.sales_fact.meta().get("store_buckets", marts.store_buckets)
+    rows = plan.rows.withColumn("cell", F.when(F.col("is_current"), _fact_cell(buckets)).otherwise(F.lit(CLOSED)))
+    return marts.sales_fact.write_folder(rows.hint("rebalance", "cell"), f"run={_tag(run_ts)}", ["is_current", "cell"])
+
+
+def publish_fact_run(marts: MartTables, staged: FoldedFeeds, plan: FactPlan, folder: str | None, date_dim: DataFrame,
+                     run_ts: str, meta: dict | None = None, after: int | None = None) -> int:
+    """Make the written run part of the fact, published after version ``after`` with the staged state that it follows from."""
+    fact = marts.sales_fact
+    kept = [x for x in fact.paths() if _cell(x) not in plan.replaced]
+    parts = fact.subfolders(folder) if folder else []
+    fresh = [f"{folder}/{part}/{cell}" for part in parts for cell in fact.subfolders(f"{folder}/{part}")]
+    prior = fact.meta()
+    return fact.publish(kept + fresh, {
+        "store_buckets": marts.store_buckets, **prior, **(meta or {}), "run_ts": run_ts, "runs": prior.get("runs", []) + [run_ts],
+        "sales": staged.sales.as_meta(), "features": staged.features.as_meta(), "adjustments": staged.adjustments,
+        "repeated_dates": _repeated_dates(date_dim)}, base_path=f"{fact.root}/data", after=after)
+
+
+def refresh_marts(spark: SparkSession, feeds: RawFeeds, marts: MartTables, run_ts: str, run_checks: bool = True,
+                  meta: dict | None = None, guard_duplicate_keys: bool = False, close_vanished: bool = False) -> RunResult:
     """Run the marts once at ``run_ts`` (first build or incremental).
 
     ``meta`` is recorded with the published fact version (for example the
-    stream batch that triggered the run).
+    stream batch that triggered the run).  For ``close_vanished`` see
+    :func:`plan_fact_run`.
     """
     before = marts.sales_fact.version() or 0
-    staged = stage_feeds(feeds, sales_scale)
-    sales, staged_folder = materialize_staged_sales(marts, staged.sales)
-    staged = StagedFeeds(sales, staged.stores, staged.features)
-    date_dim, store_dim = publish_dimensions(marts, staged, run_ts)
-    rows = plan_fact_run(marts, staged, date_dim, run_ts, guard_duplicate_keys)
-    folder = write_fact_run(marts, rows, run_ts)
-    version = publish_fact_run(marts, folder, run_ts, meta, after=before)
-    marts.stg_sales.publish([staged_folder], {"run_ts": run_ts})
-    result = RunResult(run_ts, version)
+    staged = fold_feeds(marts, feeds)
+    date_dim, _ = publish_dimensions(marts, staged, run_ts)
+    plan = plan_fact_run(marts, staged, date_dim, run_ts, guard_duplicate_keys, close_vanished)
+    folder = write_fact_run(marts, plan, run_ts)
+    result = RunResult(run_ts, publish_fact_run(marts, staged, plan, folder, date_dim, run_ts, meta, after=before))
     if run_checks:
         checks = check_marts(marts.date_dim.read(), marts.store_dim.read(), marts.fact())
         result.checks = [r.asDict() for r in checks.collect()]

@@ -103,7 +103,7 @@ def replay_marts(spark: SparkSession, feed_dir: str, runs: list[ScheduledRun],
             feeds = tables.read_feeds(spark, feed_dir)
             if run.loaded_before:
                 feeds = feeds.loaded_before(run.loaded_before)
-            refresh_marts(spark, feeds, marts, run.run_ts, sales_scale)
+            refresh_marts(spark, feeds, marts, run.run_ts)
     return marts
 
 

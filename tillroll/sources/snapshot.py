@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -152,26 +153,33 @@ class SnapshotTable:
         needed = {file for path in self.paths() for file in self.data_files(path)}
         return [x for x in self.data_files() if x not in needed]
 
-    def reclaim(self) -> int:
+    def reclaim(self, also_needed: Iterable[str] = ()) -> int:
         """Delete what this object wrote and the published version does not need; returns the data files deleted.
 
         That is data which later versions replaced or a stopped write left.
         Call it between writes.  Earlier versions can no longer be read
         afterwards.  Folders of other writers and earlier sessions stay;
-        :meth:`unneeded_files` lists them.
+        :meth:`unneeded_files` lists them.  ``also_needed`` names folders that
+        other tables still read.
         """
         m = self.manifest() or {"paths": [], "meta": {}}
-        needed = set(m["paths"]).union(*(x for x in m["meta"].values() if isinstance(x, list)))
-        deleted = 0
-        for folder in [x for x in self._written if x not in needed and self.folder_exists(x)]:
-            parts = [folder]
-            if any(x.startswith(f"{folder}/") for x in needed):
-                parts = [f"{folder}/{x.getPath().getName()}" for x in self._fs.listStatus(self._Path(folder)) if x.isDirectory()]
-            for part in (x for x in parts if x not in needed):
-                deleted += len(self.data_files(part))
-                self._fs.delete(self._Path(part), True)
+        needed = set(m["paths"]).union(also_needed, *(x for x in m["meta"].values() if isinstance(x, list)))
+        return sum(self._delete_unless(needed, x) for x in self._written if self.folder_exists(x))
+
+    def _delete_unless(self, needed: set[str], folder: str) -> int:
+        """Delete a folder but for needed ones in it; returns the data files deleted."""
+        if folder in needed:
+            return 0
+        if any(x.startswith(f"{folder}/") for x in needed):
+            return sum(self._delete_unless(needed, f"{folder}/{x}") for x in self.subfolders(folder))
+        deleted = len(self.data_files(folder))
+        self._fs.delete(self._Path(folder), True)
         return deleted
 
+    def subfolders(self, folder: str) -> list[str]:
+        """Names of the folders directly in one of the table's folders."""
+        return sorted(x.getPath().getName() for x in self._fs.listStatus(self._Path(folder)) if x.isDirectory())
+
     def folder_exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
