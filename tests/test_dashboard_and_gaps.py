@@ -63,6 +63,27 @@ def test_dashboard_rows_equal_the_reports(spark, feed_dir):
     assert [x for x, _ in panel("kpis")] == ["total_sales", "avg_sales", "num_stores", "num_departments"]
 
 
+def test_charts_of_one_pass_equal_their_reports(spark, odd_dir):
+    from tillroll.operators import reports
+    rpt = jobs.reporting_dataset(spark, odd_dir)
+    charts = reports.chart_totals(rpt).collect()
+    for name, keys in reports.CHART_KEYS.items():
+        if name == "total":
+            continue
+        value = "fuel_price" if name == "fuel_by_year_type" else "weekly_sales"
+        want = {tuple(r[k] for k in keys): r[value] for r in getattr(reports, name)(rpt).collect()}
+        assert {tuple(r[k] for k in keys): r[value] for r in charts if r.chart == name} == want
+
+
+def test_a_refresh_tells_where_points_and_history_are(spark, feed_dir):
+    from tillroll.plans import replay
+    from tillroll.plans.dashboard import refresh_dashboard
+    found = refresh_dashboard(spark, replay.marts_after_two_runs(spark, feed_dir), store_id=1)
+    assert spark.read.parquet(found.datasets["fact_history"]).count() == jobs.fact_history(spark, feed_dir).count()
+    points = jobs.reporting_dataset(spark, feed_dir).where("store_id = 1").count()
+    assert {spark.read.parquet(found.datasets[f"sales_vs_{x}"]).count() for x in ("fuel_price", "temperature", "cpi", "unemployment")} == {points}
+
+
 def test_reclaim_keeps_what_is_published_and_what_others_wrote(spark):
     root = fresh_folder(spark, "reclaim-test")
     table, other = SnapshotTable(spark, root), SnapshotTable(spark, root)

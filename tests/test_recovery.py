@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.session import fresh_folder
@@ -81,6 +82,38 @@ def test_equal_rejected_lines_of_csv_files_all_stay(spark, tmp_path):
     assert landing.read_quarantine(rejects).count() == 2
 
 
+def test_a_bad_line_is_quarantined_once(spark, tmp_path):
+    (tmp_path / "s.csv").write_text(f"{HEADER}\n1,2\n")
+    raw, rejects = empty_raw(spark)
+    for _ in range(3):
+        landing.ingest_csv_files(spark, str(tmp_path), landing.SALES_FEED, raw, rejects, LOAD_TS)
+    assert rejects.read().count() == 1
+
+
+def test_rejects_of_a_stopped_load_reach_the_quarantine_with_the_next(spark, monkeypatch):
+    raw, rejects = empty_raw(spark)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(rejects, "add_folders", lambda folders: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            landing.ingest_landed_lines(landed(spark, HEADER, "1,2"), landing.SALES_FEED, raw, rejects, LOAD_TS)
+    landing.ingest_landed_lines(landed(spark, HEADER, "1,2"), landing.SALES_FEED, raw, rejects, LOAD_TS)
+    assert rejects.read().count() == 1
+
+
+def test_a_withdrawn_file_can_be_loaded_again(spark):
+    raw, _ = empty_raw(spark)
+    good, bad = (landed(spark, HEADER, f"1,{n},2023-01-06,5,FALSE", name=f"s{n}.csv") for n in (1, 2))
+    landing.ingest_landed_lines(good, landing.SALES_FEED, raw, None, LOAD_TS)
+    landing.ingest_landed_lines(bad, landing.SALES_FEED, raw, None, "2023-01-11 00:00:00")
+    kept = raw.paths()[0]
+    landing.withdraw_loads(raw, F.col("load_ts") > "2023-01-10 12:00:00")
+    assert [r.dept_id for r in raw.read().collect()] == ["1"] and kept in raw.paths()
+    corrected = landed(spark, HEADER, "1,3,2023-01-06,5,FALSE", name="s2.csv")
+    for lines in (good, corrected):
+        landing.ingest_landed_lines(lines, landing.SALES_FEED, raw, None, "2023-01-12 00:00:00")
+    assert sorted(r.dept_id for r in raw.read().collect()) == ["1", "3"]
+
+
 @pytest.mark.parametrize(("line", "flag", "reason"), [
     ('1,2,2023-01-06,5,"FALSE', '"FALSE', None),
     ('1,2,2023-01-06,"5,0",FALSE\r', "FALSE", None),

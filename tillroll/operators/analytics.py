@@ -391,3 +391,20 @@ def markdown_lift(rpt: DataFrame) -> DataFrame:
                                   F.col(f"{m}_without").alias("mean_without")) for m in marks])
     out = g.select("store_type", F.explode(per_mark).alias("_m")).select("store_type", "_m.*")
     return out.withColumn("lift", F.try_divide(F.col("mean_with"), F.col("mean_without")) - 1)
+
+
+def fill_factor_gaps(stg_sales: DataFrame, features: DataFrame) -> DataFrame:
+    """The last known value of each factor, and the week it is for, for every store-week with sales.
+
+    ``features`` holds one row per store and week.  Weeks without sales count
+    as sources; nothing is taken from later weeks.  A store's window is bounded
+    by the calendar.
+    """
+    week = ["store_id", "sales_date"]
+    sold = _complete(stg_sales, week).select(*week, F.lit(True).alias("_sold")).distinct()
+    rows = sold.join(_complete(features, week).select(*week, *FACTORS), week, "full")
+    so_far = Window.partitionBy("store_id").orderBy("sales_date")
+    known = {f: F.last(F.when(F.col(f).isNotNull(), F.struct(F.col(f).alias("value"), F.col("sales_date").alias("date"))), True).over(so_far)
+             for f in FACTORS}
+    filled = rows.select(*week, "_sold", *[known[f].alias(f) for f in FACTORS]).where("_sold")
+    return filled.select(*week, *[F.col(f"{f}.{part}").alias(name) for f in FACTORS for part, name in (("value", f), ("date", f"{f}_date"))])

@@ -184,6 +184,56 @@ def sales_by_store_size(rpt: DataFrame) -> DataFrame:
     return _grouped(rpt, ["store_size", "store_type"]).orderBy("store_size")
 
 
+#: Grouping columns of each chart that shows aggregated rows.
+CHART_KEYS = {
+    "total": (), "sales_trend": ("store_date", "is_holiday_label"), "sales_by_store": ("store_id",), "sales_by_dept": ("dept_id",),
+    "sales_by_holiday": ("is_holiday_label",), "sales_by_store_type": ("store_type",), "sales_by_year": ("year",),
+    "sales_by_month": ("month_num", "month_name"), "sales_by_date": ("store_date",), "sales_by_type_month": ("year_month", "store_type"),
+    "fuel_by_year_type": ("year", "store_type"), "sales_by_store_size": ("store_size", "store_type"),
+}
+MARKDOWNS = [f"markdown{i}" for i in range(1, 6)]
+
+
+def chart_totals(rpt: DataFrame) -> DataFrame:
+    """The groups of all charts in one pass over the detail rows, by grouping sets.
+
+    ``chart`` names the chart; its keys are set and never NULL, other keys are
+    NULL.  Each group has its total and mean sales, its mean fuel price and,
+    per markdown column, the mean sales of the rows that report one.
+    """
+    keys = sorted({k for columns in CHART_KEYS.values() for k in columns})
+    code = lambda columns: sum(1 << (len(keys) - 1 - k) for k, name in enumerate(keys) if name not in columns)
+    reported = lambda m: F.when(F.col(m).isNotNull(), F.col("weekly_sales"))
+    groups = rpt.groupingSets([[F.col(k) for k in columns] for columns in CHART_KEYS.values()], *keys).agg(
+        F.grouping_id().alias("_set"), total().alias("total_sales"), mean("weekly_sales").alias("avg_sales"),
+        mean("fuel_price").alias("fuel_price"), *[mean(reported(m)).alias(m) for m in MARKDOWNS],
+        *[F.count(m).alias(f"n_{m}") for m in MARKDOWNS])
+    chart, whole = F.lit(None).cast("string"), F.lit(True)
+    for name, columns in CHART_KEYS.items():
+        chart = F.when(F.col("_set") == code(columns), F.lit(name)).otherwise(chart)
+        for k in columns:
+            whole = whole & ((F.col("_set") != code(columns)) | F.col(k).isNotNull())
+    return groups.where(whole).withColumn("chart", chart).drop("_set").withColumnRenamed("total_sales", "weekly_sales")
+
+
+def kpis_by_selection(rpt: DataFrame) -> DataFrame:
+    """The KPIs of every selection of the four filters that some row passes; NULL in a filter column means all.
+
+    The detail rows are first added up per combination of the filters' values,
+    so the cube is computed over far fewer rows.
+    """
+    filters = ["store_id", "dept_id", "is_holiday", "store_size"]
+    small = rpt.groupBy(*filters).agg(F.sum("weekly_sales").alias("_sum"), F.count("weekly_sales").alias("_n"))
+    small = small.withColumns({"_store": F.col("store_id"), "_dept": F.col("dept_id")})
+    cube = small.cube(*filters).agg(
+        F.grouping_id().alias("_set"), F.coalesce(F.sum("_sum"), F.lit(0)).cast("bigint").alias("total_sales"),
+        F.try_divide(F.sum("_sum").cast("double"), F.sum("_n").cast("double")).alias("avg_sales"),
+        F.count_distinct("_store").alias("num_stores"), F.count_distinct("_dept").alias("num_departments"))
+    chosen = reduce(lambda so_far, x: so_far & ((F.col("_set").bitwiseAND(1 << (len(filters) - 1 - x[0])) != 0) | F.col(x[1]).isNotNull()),
+                    enumerate(filters), F.lit(True))
+    return cube.where(chosen).drop("_set")
+
+
 def factor_points(rpt: DataFrame, factor: str, series: str) -> DataFrame:
     """Scatter points: one per detail row, no fit and no aggregate."""
     if series == "year":
@@ -193,8 +243,7 @@ def factor_points(rpt: DataFrame, factor: str, series: str) -> DataFrame:
 
 def markdown_impact(rpt: DataFrame) -> DataFrame:
     """One point per detail row and reported (non-NULL) markdown."""
-    marks = [f"markdown{i}" for i in range(1, 6)]
-    long = rpt.unpivot(["weekly_sales", "store_type"], marks, "markdown", "amount")
+    long = rpt.unpivot(["weekly_sales", "store_type"], MARKDOWNS, "markdown", "amount")
     return long.where(F.col("amount").isNotNull()).select("markdown", "amount", "weekly_sales",
                                                            "store_type")
 

@@ -11,6 +11,7 @@ marts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import analytics, dimensions, history, quality, reports, scd2, staging
@@ -352,13 +353,40 @@ def refresh_from_landed_files(spark, feed_dir):
     return marts.fact()
 
 
+def withdraw_sales_load(spark, feed_dir):
+    """The fact after two runs, then a third without the sales rows of the latest load date."""
+    marts = replay.replay_marts(spark, feed_dir, replay.TWO_RUNS, root=fresh_folder(spark, "build"))
+    raw = SnapshotTable(spark, f"{fresh_folder(spark, 'withdrawn')}/{tables.SALES_TABLE}", schemas.SALES_RAW)
+    raw.adopt([f"{feed_dir.rstrip('/')}/{tables.SALES_TABLE}.parquet"])
+    latest = raw.read().agg(F.to_date(F.max("load_ts"))).first()[0]
+    landing.withdraw_loads(raw, F.to_date("load_ts") == F.lit(latest))
+    feeds = tables.read_feeds(spark, feed_dir)
+    feeds.sales = raw.read()
+    refresh_marts(spark, feeds, marts, replay.THIRD_RUN.run_ts, close_vanished=True)
+    return marts.fact()
+
+
+def sales_revision_history(spark, feed_dir):
+    return history.sales_revision_history(
+        staging.type_sales(tables.scan_source(spark, feed_dir, tables.SALES_TABLE)),
+        tables.scan_source(spark, feed_dir, tables.ADJUSTMENTS_TABLE))
+
+
+def fill_factor_gaps(spark, feed_dir):
+    return analytics.fill_factor_gaps(_staged_sales(spark, feed_dir), staging.latest_features(stage_features(spark, feed_dir)))
+
+
 # -- dashboard refresh, forecast and clusters ---------------------------------------------
 def dashboard_render(spark, feed_dir):
-    return dashboard.dashboard_data(spark, _marts(spark, feed_dir), store_id=1, is_holiday=True)
+    return dashboard.refresh_dashboard(spark, _marts(spark, feed_dir), store_id=1, is_holiday=True).panels
 
 
 def dashboard_data(spark, feed_dir):
-    return dashboard.dashboard_data(spark, _marts(spark, feed_dir))
+    return dashboard.refresh_dashboard(spark, _marts(spark, feed_dir)).panels
+
+
+def kpis_by_selection(spark, feed_dir):
+    return reports.kpis_by_selection(_rpt(spark, feed_dir))
 
 
 def weekly_sales_forecast(spark, feed_dir):

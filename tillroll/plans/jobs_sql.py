@@ -474,3 +474,49 @@ WHERE store_id NOT IN (SELECT store_id FROM sold)
 UNION ALL
 SELECT store_id, 'no_attributes', sales_rows FROM sold
 WHERE store_id NOT IN (SELECT store_id FROM known)""".replace("done AS (SELECT 1) ,", "done AS (SELECT 1),")
+
+ORACLE["kpis_by_selection"] = REPORT_DATASET + """
+SELECT store_id, dept_id, is_holiday, store_size, total_sales, avg_sales, num_stores, num_departments FROM (
+  SELECT store_id, dept_id, is_holiday, store_size,
+         CAST(coalesce(sum(weekly_sales), 0) AS BIGINT) AS total_sales,
+         CASE WHEN count(weekly_sales) > 0 THEN CAST(sum(weekly_sales) AS DOUBLE) / count(weekly_sales) END AS avg_sales,
+         count(DISTINCT s) AS num_stores, count(DISTINCT d) AS num_departments,
+         (grouping(store_id) = 1 OR store_id IS NOT NULL) AND (grouping(dept_id) = 1 OR dept_id IS NOT NULL)
+         AND (grouping(is_holiday) = 1 OR is_holiday IS NOT NULL) AND (grouping(store_size) = 1 OR store_size IS NOT NULL) AS chosen
+  FROM (SELECT *, store_id AS s, dept_id AS d FROM rpt)
+  GROUP BY CUBE (store_id, dept_id, is_holiday, store_size)) WHERE chosen"""
+
+# Every load date's state is staged anew from all rows loaded by then.
+ORACLE["sales_revision_history"] = _STAGED.replace(" done AS (SELECT 1) ", """
+dates AS (SELECT DISTINCT CAST(load_ts AS DATE) AS load_date FROM dept_sales_raw),
+as_of AS (
+  SELECT d.load_date, s.*, row_number() OVER (PARTITION BY d.load_date, store_id, dept_id, sales_date
+    ORDER BY load_ts DESC, source_file_name DESC, weekly_sales DESC NULLS LAST) AS rn
+  FROM dates d JOIN typed_sales2 s ON CAST(s.load_ts AS DATE) <= d.load_date WHERE sales_date IS NOT NULL),
+totals AS (
+  SELECT t.sales_date, t.load_date, count(*) AS dept_rows,
+         CAST(coalesce(sum(t.weekly_sales + coalesce(a.d, 0)), 0) AS BIGINT) AS weekly_sales
+  FROM as_of t LEFT JOIN adj a ON t.store_id = a.store_id AND t.dept_id = a.dept_id AND t.sales_date = a.sales_date
+  WHERE rn = 1 GROUP BY t.sales_date, t.load_date),
+changes AS (
+  SELECT *, lag(dept_rows) OVER w AS old_rows, lag(weekly_sales) OVER w AS old_sales FROM totals
+  WINDOW w AS (PARTITION BY sales_date ORDER BY load_date))
+SELECT sales_date, load_date, dept_rows, weekly_sales, weekly_sales - old_sales AS change FROM changes
+WHERE old_rows IS NULL OR old_rows <> dept_rows OR old_sales <> weekly_sales""")
+
+ORACLE["fill_factor_gaps"] = _STAGED.replace(" done AS (SELECT 1) ", """
+weeks AS (SELECT DISTINCT store_id, sales_date FROM sales2 WHERE store_id IS NOT NULL AND sales_date IS NOT NULL) """) + """
+SELECT w.store_id, w.sales_date, """ + ", ".join(
+    f"arg_max(f.{x}, f.sales_date) FILTER (WHERE f.{x} IS NOT NULL) AS {x}, max(f.sales_date) FILTER (WHERE f.{x} IS NOT NULL) AS {x}_date"
+    for x in ["fuel_price", "temperature", "cpi", "unemployment"]) + """
+FROM weeks w LEFT JOIN features2 f ON f.store_id = w.store_id AND f.sales_date <= w.sales_date
+GROUP BY w.store_id, w.sales_date"""
+
+_LEFT_ROWS = _staging("3", "").replace("FROM dept_sales_raw", """FROM (SELECT * FROM dept_sales_raw
+    WHERE CAST(load_ts AS DATE) < (SELECT max(CAST(load_ts AS DATE)) FROM dept_sales_raw))""")
+ORACLE["withdraw_sales_load"] = MARTS_AFTER_TWO_RUNS + _LEFT_ROWS + _next_run("fact2", "src3", RUN3, "fact3") + f"""
+gone AS (SELECT *, is_current AND insert_ts < TIMESTAMP '{RUN3}' AND NOT EXISTS (
+           SELECT 1 FROM src3 s WHERE s.store_id = f.store_id AND s.dept_id = f.dept_id AND s.date_id = f.date_id) AS gone FROM fact3 f)
+SELECT * EXCLUDE (gone) REPLACE (
+  CASE WHEN gone THEN TIMESTAMP '{RUN3}' ELSE update_ts END AS update_ts,
+  CASE WHEN gone THEN TIMESTAMP '{RUN3}' ELSE vrsn_end_date END AS vrsn_end_date, is_current AND NOT gone AS is_current) FROM gone"""

@@ -19,8 +19,9 @@ same files again appends nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -84,6 +85,7 @@ def parse_landed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 _LEDGERS = "file_ledgers"
+_REFUSED = "rejected_folders"
 
 
 _LEDGER = "source_file_name string, line_no bigint"
@@ -126,8 +128,10 @@ class IngestResult:
 
 def _publish(raw: SnapshotTable, quarantine: SnapshotTable | None, rows: DataFrame, fields: tuple[str, ...],
              load_ts: str, tag: str, by_line: bool = False) -> IngestResult:
-    """Quarantine rejects, then write the rows and their ledger and publish both
-    in one manifest: the load's single commit point.
+    """Write the rows, their ledger and the rejected lines, and publish all
+    in one manifest: the load's single commit point.  The quarantine then lists
+    every folder of rejected lines that the manifest names, so each line is
+    quarantined once, and a load stopped before this is completed by the next.
 
     If another load is published meanwhile, the check for loaded files is made
     again over its ledger.
@@ -145,16 +149,19 @@ def _publish(raw: SnapshotTable, quarantine: SnapshotTable | None, rows: DataFra
         folder = raw.write_folder(accepted.select(*fields, "source_file_name", ts.alias("load_ts")), tag)
         appended = spark.read.schema(raw.schema).parquet(folder) if raw.schema else \
             spark.read.parquet(folder)
-        loaded = accepted.select("source_file_name", F.col("line_no").cast("bigint")) if by_line else _whole_files(appended)
+        loaded = fresh.select("source_file_name", F.col("line_no").cast("bigint")) if by_line else _whole_files(fresh)
         ledger = raw.write_folder(loaded, f"ledger-{tag}")
         rejected = fresh.where(F.col("reason").isNotNull()).select(*[f.name for f in schemas.REJECTS.fields])
-        if quarantine is not None:
-            quarantine.append(rejected, tag)
         paths = raw.paths(before) if before else []
+        refused = meta.get(_REFUSED, [])
+        if quarantine is not None:
+            refused = refused + [quarantine.write_folder(rejected, tag)]
         try:
-            version = raw.publish(paths + [folder], {**meta, _LEDGERS: ledgers + [ledger]}, after=before)
+            version = raw.publish(paths + [folder], {**meta, _LEDGERS: ledgers + [ledger], _REFUSED: refused}, after=before)
         except StaleVersion:
             continue
+        if quarantine is not None:
+            quarantine.add_folders(refused)
         return IngestResult(appended, rejected, version)
 
 
@@ -192,3 +199,24 @@ def ingest_csv_files(spark: SparkSession, folder: str, feed: Feed, raw: Snapshot
     line = F.coalesce(F.col("_corrupt"), F.concat_ws(",", *feed.fields))
     rows = files.withColumns({"reason": reason, "line": line, "line_no": F.lit(None).cast("bigint")})
     return _publish(raw, quarantine, rows, feed.fields, load_ts, f"csv-{feed.name}")
+
+
+def withdraw_loads(raw: SnapshotTable, withdrawn: Column) -> int:
+    """Take rows back out of a raw table; returns the version without them.
+
+    Only folders that hold such rows are written anew, without them.  The names
+    of their files leave the ledger, so corrected files of the same names can
+    be loaded afterwards.
+    """
+    before = raw.version()
+    rows, paths, meta = raw.read(before), raw.paths(before), raw.meta(before)
+    names = rows.where(withdrawn).select("source_file_name").distinct()
+    files = raw.spark.read.schema(raw.schema).parquet(*paths).where(withdrawn).select("_metadata.file_path").distinct().collect()
+    place = lambda path: unquote(urlsplit(path).path)
+    held = {path for path in paths if any(place(x.file_path).startswith(place(path)) for x in files)}
+    if not held:
+        return before
+    left = raw.spark.read.schema(raw.schema).parquet(*held).where(~F.coalesce(withdrawn, F.lit(False)))
+    folder = raw.write_folder(left, "without-withdrawn")
+    ledger = raw.write_folder(loaded_files(raw, before).join(names, "source_file_name", "left_anti"), "ledger")
+    return raw.publish([x for x in paths if x not in held] + [folder], {**meta, _LEDGERS: [ledger]}, after=before)

@@ -216,11 +216,18 @@ class SnapshotTable:
     def append(self, df: DataFrame, tag: str = "append", meta: dict | None = None) -> tuple[int, str]:
         """Add ``df`` as a new folder next to the published ones, also those of overlapping writers."""
         folder = self.write_folder(df, tag)
+        return self.add_folders([folder], meta), folder
+
+    def add_folders(self, folders: list[str], meta: dict | None = None) -> int:
+        """Publish written folders next to the published ones; those already published stay as they are."""
         while True:
             before = self.version() or 0
             paths, known = (self.paths(before), self.meta(before)) if before else ([], {})
+            new = [x for x in folders if x not in paths]
+            if before and not new and not meta:
+                return before
             try:
-                return self.publish(paths + [folder], {**known, **(meta or {})}, after=before), folder
+                return self.publish(paths + new, {**known, **(meta or {})}, after=before)
             except StaleVersion:
                 continue
 
