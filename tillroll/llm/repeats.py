@@ -38,6 +38,8 @@ GRAM = 24
 PICKS = MIN_BYTES - GRAM + 1
 GROUP_SEGMENTS = 20_000
 CHUNK_BYTES = 2 << 20
+#: A longer text is looked through in pieces that share all but one byte of a window; places have 24 bits.
+PIECE_BYTES = 8 << 20
 PLACE_BITS = np.uint64(24)
 SEPARATOR = b"\xff"
 
@@ -140,9 +142,21 @@ def _runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from zip(starts[np.append(0, cuts + 1)].tolist(), (starts[np.append(cuts, -1)] + MIN_BYTES).tolist(), strict=True)
 
 
+def segments_of_pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """As :func:`segments_of`, for texts of any length."""
+    if sum(map(len, texts)) <= PIECE_BYTES:
+        return segments_of(texts)
+    found = []
+    for k, text in enumerate(texts):
+        for at in range(0, max(1, len(text) - MIN_BYTES + 1), PIECE_BYTES):
+            _, start, *others = segments_of([text[at : at + PIECE_BYTES + MIN_BYTES - 1]])
+            found.append((np.full(len(start), k), start + at, *others))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def _anchors(texts: DataFrame) -> DataFrame:
     def find(batch: pa.RecordBatch) -> dict:
-        text, start, windows, gram, own = segments_of([x or b"" for x in batch.column(1).to_pylist()])
+        text, start, windows, gram, own = segments_of_pieces([x or b"" for x in batch.column(1).to_pylist()])
         return {"gram": gram, "own": own, "doc_id": batch.column(0).take(pa.array(text)), "start": start, "windows": windows}
 
     schema = texts.sparkSession.createDataFrame([], "gram long, own long, doc_id long, start int, windows int").schema
@@ -202,8 +216,9 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     different = marks.where("not later")
     sizes = different.groupBy("gram").agg(F.count("*").alias("n"))
     places = different.join(sizes, "gram").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "windows", "n")).alias("places"))
-    cut = texts.join(places, "doc_id").select("doc_id", "text", F.explode("places").alias("place")).select(
-        "place.gram", "doc_id", "place.start", F.substring("text", F.col("place.start") + 1, F.col("place.windows") + MIN_BYTES - 1).alias("segment"), "place.n")
+    cut = texts.join(places, "doc_id").select(F.inline(F.transform("places", lambda x: F.struct(
+        x["gram"].alias("gram"), F.col("doc_id").alias("doc_id"), x["start"].alias("start"),
+        F.substring("text", x["start"] + 1, x["windows"] + MIN_BYTES - 1).alias("segment"), x["n"].alias("n")))))
     at = fresh_folder(spark, "different_segments")
     cut.write.parquet(at)
     cut = spark.read.parquet(at)

@@ -34,12 +34,16 @@ class SecretRule:
     group: int = 0
 
 
+#: A key up to its closing line, or as far as lines of a key follow.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+               r"(?:(?s:.{0,16384}?)-----END [A-Z ]*PRIVATE KEY-----|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})*)")
+
 #: Assigned credentials, access key ids and hexadecimal keys; then formats of well-known services.
 SECRET_RULES = (
     SecretRule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     SecretRule("access", r"AKIA[A-Z0-9]+", 20),
     SecretRule("hex", r"[0-9a-f]{24,}", 24),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     SecretRule("payment", r"[rs]k_live_[A-Za-z0-9]{20,}"),

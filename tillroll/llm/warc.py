@@ -32,6 +32,7 @@ from tillroll.session import fresh_folder
 
 MIN_SHARED = 1000
 FRAME_BYTES = 1 << 20
+TASK_BYTES = 16 << 20
 SEEK_TABLE, SEEK_END = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, bundle string, frame int, offset int, length int"
 
@@ -160,7 +161,9 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)],
                                                  ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
+    size = index.agg(F.sum(F.col("length").cast("long"))).first()[0] or 0
     frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    frames = frames.repartition(1 + size // TASK_BYTES, "bundle", "frame")
     return frames.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
