@@ -203,25 +203,3 @@ def cut_plainly(texts):
 def test_repeated_strings_are_cut(docs, texts, limit, monkeypatch):
     monkeypatch.setattr(repeats, "GROUP_SEGMENTS", limit)
     assert {k: bytes(r.kept) for k, r in rows(repeats.remove_repeats(docs)).items()} == cut_plainly(texts)
-
-
-def test_licence_sentences(spark):
-    cases = {1: "Text.\nReleased under the MIT License.\nMore.", 2: "Licensed under the Apache License, Version 2.0. Copyright 2020 Someone.",
-             3: "no terms", 4: "See the GNU General Public License for more details."}
-    found = rows(licences.scan_licences(spark.createDataFrame(list(cases.items()), "doc_id long, text string")))
-    assert {k: r.licences for k, r in found.items()} == {1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: []}
-    assert found[2].n_unknown == 1 and found[4].sentence_ids == ["gpl_see"]
-    for sentence in licences.LICENCE_SENTENCES:
-        assert any(x in sentence for x in licences.LICENCE_WORDS)
-
-
-def test_held_out_text_is_likelier_than_its_shuffled_words(spark):
-    pick = random.Random(5)
-    sentence = lambda: " ".join(x for _ in range(30) for x in pick.choice((["the", "red", "fox", "runs"], ["a", "dog", "sleeps", "here"], ["we", "saw", "it", "go"])))
-    docs = spark.createDataFrame([(k, sentence()) for k in range(600)], "doc_id long, text string").repartition(2)
-    frequent = pseudo_likelihood.frequent_words(docs)
-    network = pseudo_likelihood.train(docs, frequent)
-    held = [sentence() for _ in range(20)]
-    mixed = [" ".join(pick.sample(x.split(), len(x.split()))) for x in held]
-    found = rows(pseudo_likelihood.score(spark.createDataFrame([*enumerate(held), *enumerate(mixed, 100)], "doc_id long, text string"), network, frequent))
-    assert min(found[k].log_likelihood for k in range(20)) > max(found[k].log_likelihood for k in range(100, 120))

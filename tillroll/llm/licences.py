@@ -2,75 +2,91 @@
 
 A text is cut into sentences, each is normalised, and known ones are replaced
 by identifiers.  Ordered rules then look for sequences of identifiers; what a
-rule has matched is taken out before the next rule looks, so a full licence
-text is not also reported as a mention.  Only texts with a licence word are
-cut at all; every known sentence holds one.
+rule has matched is taken out before the next rule looks, so a full notice is
+not also reported as a mention.  The published notices below are cut and
+normalised by the same expressions as the texts, so wrapping, comment signs and
+punctuation do not matter.  Only texts with a licence word are cut at all, and
+only sentences with one are compared.
 
 A null or empty text has no licence.  Repeated rows are scanned one by one.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A known sentence has at least one of these.
+#: A compared sentence has at least one of these.
 LICENCE_WORDS = ("licen", "copyright", "warrant", "redistribut", "permission", "public domain", "liable")
 
-#: Licence sentences, normalised: lower case, single spaces, no punctuation but dots inside numbers.
-LICENCE_SENTENCES = {
-    "released under the mit license": "mit_name",
-    "licensed under the mit license": "mit_name",
-    "this project is licensed under the mit license": "mit_name",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit_grant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit_notice",
-    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "mit_warranty",
-    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software": "mit_liability",
-    "licensed under the apache license version 2.0": "apache2_name",
-    "licensed under the apache license version 2.0 the license you may not use this file except in compliance with the license": "apache2_terms",
-    "you may obtain a copy of the license at http www.apache.org licenses license 2.0": "apache2_copy",
-    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache2_warranty",
-    "see the license for the specific language governing permissions and limitations under the license": "apache2_see",
-    "this work is licensed under the gnu general public license version 3": "gpl3_name",
-    "this work is licensed under the gnu general public license version 2": "gpl2_name",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3_terms",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2_terms",
-    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "gpl_warranty",
-    "see the gnu general public license for more details": "gpl_see",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd_grant",
-    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd_source",
-    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd_binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_names",
-    "licensed under cc by 4.0": "cc_by_name",
-    "licensed under cc by sa 4.0": "cc_by_sa_name",
-    "licensed under cc by nc 4.0": "cc_by_nc_name",
-    "this work is licensed under a creative commons attribution 4.0 international license": "cc_by_name",
-    "this work is licensed under a creative commons attribution sharealike 4.0 international license": "cc_by_sa_name",
-    "this work is licensed under a creative commons attribution noncommercial 4.0 international license": "cc_by_nc_name",
-    "this work is in the public domain": "public_domain_name",
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+"""
+
+#: Published notices; those that hold another one come first.
+NOTICES = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License.
+""",
+    "BSD-3-Clause": _BSD_GRANT + """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+""",
+    "BSD-2-Clause": _BSD_GRANT,
+    "GPL-3.0-or-later": _GPL.format(3),
+    "GPL-2.0-or-later": _GPL.format(2),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+""",
+}
+
+#: How a licence is called after "licensed under" and the like.
+LICENCE_NAMES = {
+    "MIT": ("the MIT License", "MIT", "the MIT licence"),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License"),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License"),
+    "GPL-3.0": ("the GNU General Public License version 3", "the GNU General Public License v3.0", "the GPLv3"),
+    "GPL-2.0": ("the GNU General Public License version 2", "the GNU General Public License v2.0", "the GPLv2"),
+    "MPL-2.0": ("the Mozilla Public License 2.0", "the Mozilla Public License, v. 2.0"),
+    "CC-BY-4.0": ("CC BY 4.0", "CC-BY-4.0", "a Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "CC-BY-SA-4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "CC-BY-NC-4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
+UNDER = ("released", "licensed", "distributed", "available")
+OTHER_MENTIONS = {"public-domain": ("This work is in the public domain.",)}
 
-#: Licences and the sentences that show them, in order; the first rules look first.
-LICENCE_RULES = (
-    ("MIT", ("mit_grant", "mit_notice", "mit_warranty", "mit_liability")),
-    ("Apache-2.0", ("apache2_terms", "apache2_copy", "apache2_warranty", "apache2_see")),
-    ("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_names")),
-    ("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary")),
-    ("GPL-3.0-or-later", ("gpl3_terms", "gpl_warranty", "gpl_see")),
-    ("GPL-2.0-or-later", ("gpl2_terms", "gpl_warranty", "gpl_see")),
-    ("GPL-3.0-or-later", ("gpl3_terms",)),
-    ("GPL-2.0-or-later", ("gpl2_terms",)),
-    ("Apache-2.0", ("apache2_terms",)),
-    ("Apache-2.0", ("apache2_name",)),
-    ("MIT", ("mit_grant", "mit_notice")),
-    ("MIT", ("mit_name",)),
-    ("GPL-3.0", ("gpl3_name",)),
-    ("GPL-2.0", ("gpl2_name",)),
-    ("CC-BY-4.0", ("cc_by_name",)),
-    ("CC-BY-SA-4.0", ("cc_by_sa_name",)),
-    ("CC-BY-NC-4.0", ("cc_by_nc_name",)),
-    ("public-domain", ("public_domain_name",)),
-)
+COMMENT_SIGNS = r"(?m)^[ \t]*(?:[#*;%]+|//+|/\*+|--+)[ \t]*"
+#: Sentences end at punctuation, an empty line or a numbered line, and before the openings of notices and mentions.
+SENTENCE_ENDS = (r"(?<=[.;:!?])\s+|\n\s*\n|\s+(?=[1-9][.)]\s)|"
+                 r"\s+(?=(?i:" + "|".join((
+                     "permission (?:is hereby|to use)", "redistributions? (?:and|of|in)", "the above copyright", "unless required", "neither the name",
+                     "this (?:program|source code form|work|software) is", f"(?:{'|'.join(UNDER)}) under")).replace(" ", r"\s+") + r")\b)")
 
 
 def _normalised(sentence: Column) -> Column:
@@ -78,25 +94,49 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(words, " +", " "))
 
 
+def licence_sentences(text: Column) -> Column:
+    """The normalised sentences of a text that have a licence word."""
+    has_word = "(?i)" + "|".join(LICENCE_WORDS)
+    cut = F.filter(F.split(F.regexp_replace(text, COMMENT_SIGNS, ""), SENTENCE_ENDS), lambda x: x.rlike(has_word))
+    return F.when(text.rlike(has_word), F.transform(cut, _normalised)).otherwise(F.array().cast("array<string>"))
+
+
+@lru_cache(maxsize=2)
+def known_sentences(spark: SparkSession) -> tuple[dict[str, str], tuple[tuple[str, tuple[str, ...]], ...]]:
+    """Identifiers of the known sentences, and the ordered rules: licences and their sequences of identifiers.
+
+    Whole notices come first, then a notice's opening sentence, then mentions.
+    """
+    mentions = [(name, f"{verb} under {called}.") for name, names in LICENCE_NAMES.items() for called in names for verb in UNDER]
+    mentions += [(name, text) for name, texts in OTHER_MENTIONS.items() for text in texts]
+    texts = [*NOTICES.items(), *mentions]
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "k int, text string").select("k", licence_sentences(F.col("text")).alias("found"))
+    cut = {r.k: r.found for r in rows.collect()}
+    sentences: dict[str, str] = {}
+    for k, (name, _) in enumerate(texts):
+        for place, sentence in enumerate(cut[k], 1):
+            sentences.setdefault(sentence, f"{name}:{place}" if k < len(NOTICES) else f"{name}:named")
+    rules = [(name, tuple(sentences[x] for x in cut[k])) for k, (name, _) in enumerate(texts) if cut[k]]
+    openings = [(name, ids[:1]) for name, ids in rules[: len(NOTICES)] if name != "BSD-2-Clause"]
+    return sentences, tuple(dict.fromkeys(rules[: len(NOTICES)] + openings + rules[len(NOTICES) :]))
+
+
 def _as_sequence(identifiers: Column) -> Column:
     return F.array_join(F.transform(identifiers, lambda x: F.concat(F.lit("<"), x, F.lit(">"))), "")
 
 
-def scan_licences(docs: DataFrame, sentences: dict[str, str] = LICENCE_SENTENCES,
-                  rules: tuple[tuple[str, tuple[str, ...]], ...] = LICENCE_RULES,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document.
 
     ``licences``: names in the order of the rules, each once;
     ``sentence_ids``: identifiers of the known sentences in text order;
     ``n_unknown``: other sentences that name a licence or copyright.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    sentences, rules = known_sentences(docs.sparkSession)
     known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
     order = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{x}>" for x in ids)).alias("ids")) for name, ids in rules))
-    cut = F.filter(F.split(text, r"(?<=[.;:!?])\s+|\n"), lambda x: x.rlike("(?i)" + "|".join(LICENCE_WORDS)))
     none = F.array().cast("array<string>")
-    named = docs.select(id_col, F.when(text.rlike("(?i)" + "|".join(LICENCE_WORDS)), F.transform(cut, _normalised)).otherwise(none).alias("sentences"))
+    named = docs.select(id_col, licence_sentences(F.coalesce(F.col(text_col), F.lit(""))).alias("sentences"))
     found = named.select(id_col, F.transform("sentences", lambda x: F.struct(x.alias("text"), F.try_element_at(known, x).alias("id"))).alias("found"))
 
     def look(state: Column, rule: Column) -> Column:
@@ -106,8 +146,9 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = LICENCE_SENTENCES
     ids = F.transform(F.filter("found", lambda x: x["id"].isNotNull()), lambda x: x["id"])
     start = F.struct(_as_sequence(F.col("sentence_ids")).alias("left"), none.alias("names"))
     unknown = F.filter("found", lambda x: x["id"].isNull() & x["text"].rlike("licen[cs]e|copyright"))
+    licences = F.when(F.size("sentence_ids") > 0, F.array_distinct(F.aggregate(order, start, look, lambda x: x["names"]))).otherwise(none)
     return found.select(id_col, ids.alias("sentence_ids"), F.size(unknown).cast("long").alias("n_unknown")).select(
-        id_col, F.array_distinct(F.aggregate(order, start, look, lambda x: x["names"])).alias("licences"), "sentence_ids", "n_unknown")
+        id_col, licences.alias("licences"), "sentence_ids", "n_unknown")
 
 
 def licence_report(spark: SparkSession, sf_dir: str) -> DataFrame:
