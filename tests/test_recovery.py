@@ -6,18 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.operators.staging import type_sales
 from tillroll.session import fresh_folder
 from tillroll.sources import landing
 from tillroll.sources.snapshot import SnapshotTable
 from tillroll.streaming.ingest import LandedFilesSink
-from tillroll.streaming.latest_sales import LatestSalesSink
+from tillroll.streaming.latest_sales import LatestSalesSink, StoreWeekTotalsSink, start_store_week_totals
 
 LOAD_TS = "2023-01-10 00:00:00"
 HEADER = "store_id,dept_id,store_date,weekly_sales,is_holiday"
 
 
 def sales(spark, *rows):
-    made = [(str(store), "1", "2020-01-03", str(amount), "FALSE", "f.csv", dt.datetime(2022, 3, day)) for store, amount, day in rows]
+    made = [(store and str(store), "1", "2020-01-03", str(amount), "FALSE", "f.csv", dt.datetime(2022, 3, day)) for store, amount, day in rows]
     return spark.createDataFrame(made, schemas.SALES_RAW)
 
 
@@ -32,22 +33,54 @@ def empty_raw(spark):
     return raw, SnapshotTable(spark, f"{root}/rejects", schemas.REJECTS)
 
 
-def test_totals_are_finished_after_a_stop_between_the_publishes(spark, monkeypatch):
-    sink = LatestSalesSink(spark, fresh_folder(spark, "recovery"))
-    with monkeypatch.context() as stopped:
-        stopped.setattr(sink, "_update_totals", lambda batch: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError):
-            sink(sales(spark, (1, 5, 7)), 0)
-    sink(sales(spark, (1, 5, 7)), 0)
-    assert [tuple(r)[0:1] + tuple(r)[2:] for r in sink.store_week_totals().collect()] == [(1, 5, 1)]
+def test_staged_sales_continue_with_a_new_checkpoint(spark):
+    sink = LatestSalesSink(spark, fresh_folder(spark, "recovery"), merge_at=2)
+    sink(type_sales(sales(spark, (1, 5, 7))), 0)
+    sink(type_sales(sales(spark, (2, 6, 7), (1, 8, 8))), 0)
+    sink(type_sales(sales(spark, (1, 4, 6))), 1)
+    assert {(r.store_id, int(r.weekly_sales)) for r in sink.staged().collect()} == {(1, 8), (2, 6)}
 
 
-def test_a_new_checkpoint_counts_batches_from_zero_again(spark):
-    sink = LatestSalesSink(spark, fresh_folder(spark, "recovery"))
-    sink(sales(spark, (1, 5, 7)), 0)
-    sink(sales(spark, (2, 6, 7), (1, 8, 8)), 0)
-    assert {(r.store_id, int(r.weekly_sales)) for r in sink.staged().collect()} == {(1, 8), (2, 6)}
-    assert {(r.store_id, r.weekly_sales) for r in sink.store_week_totals().collect()} == {(1, 8), (2, 6)}
+class Arrivals:
+    """Raw sales rows that arrive batch by batch, and the totals that a stream keeps of them."""
+
+    def __init__(self, spark):
+        self.spark, self.root = spark, fresh_folder(spark, "recovery")
+        self.sink = StoreWeekTotalsSink(spark, self.root, merge_at=2)
+
+    def totals_after(self, rows, checkpoint="first", sink=None):
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/incoming")
+        stream = self.spark.readStream.schema(schemas.SALES_RAW).parquet(f"{self.root}/incoming")
+        query = start_store_week_totals(stream, sink or self.sink, f"{self.root}/{checkpoint}")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return {(r.store_id, r.weekly_sales, r.dept_count) for r in self.sink.totals().collect()}
+
+
+def test_totals_follow_restated_late_and_incomplete_rows(spark):
+    arriving = Arrivals(spark)
+    assert arriving.totals_after(sales(spark, (1, 5, 7), (2, 1, 7))) == {(1, 5, 1), (2, 1, 1)}
+    assert arriving.totals_after(sales(spark, (1, 8, 8), (1, 3, 6))) == {(1, 8, 1), (2, 1, 1)}
+    other = sales(spark, (1, 2, 7), (None, 9, 7)).withColumn("dept_id", F.lit(None).cast("string"))
+    assert arriving.totals_after(other) == {(1, 10, 2), (2, 1, 1)}
+    unknown = sales(spark, (1, 0, 9)).withColumn("weekly_sales", F.lit("n/a"))
+    assert arriving.totals_after(unknown) == {(1, 2, 2), (2, 1, 1)}
+
+
+def test_totals_are_right_after_a_stop_inside_a_batch_and_with_a_new_checkpoint(spark):
+    arriving = Arrivals(spark)
+    arriving.totals_after(sales(spark, (1, 5, 7)))
+
+    def stops_after_publishing(batch, batch_id):
+        arriving.sink(batch, batch_id)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(Exception, match="stopped"):
+        arriving.totals_after(sales(spark, (1, 8, 8), (2, 6, 7)), sink=stops_after_publishing)
+    assert arriving.totals_after(sales(spark, (2, 7, 9))) == {(1, 8, 1), (2, 7, 1)}
+    assert arriving.totals_after(sales(spark, (3, 1, 7)), checkpoint="second") == {(1, 8, 1), (2, 7, 1), (3, 1, 1)}
 
 
 def test_a_file_split_over_two_batches_is_loaded_once_and_whole(spark):
