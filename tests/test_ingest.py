@@ -119,8 +119,27 @@ def test_csv_files_round_trip(spark, tmp_path):
                    for r in res.appended.collect()), key=repr)
     assert rows == sorted([("1", "2", "3,846.36", "s_1.csv"), (None, "5", "NA", "s_1.csv"),
                            ("9", "9", "10", "s_2.csv")], key=repr)
-    reasons = sorted(r.reason for r in quarantine.read().collect())
-    assert reasons == ["bad_date", "field_count"]
+    rejects = sorted((r.line_no, r.line, r.reason) for r in quarantine.read().collect())
+    assert rejects == [(3, "1,3,2023-01-06,12.5", "field_count"), (4, "1,4,2023-02-30,7,TRUE", "bad_date")]
     again = landing.ingest_csv_files(spark, str(folder), landing.SALES_FEED, raw, quarantine,
                                      LOAD_TS)
     assert again.appended.count() == 0
+
+
+def test_lines_are_numbered_across_the_parts_of_large_files(spark, tmp_path):
+    want = set()
+    for name, n_lines in [("a", 400), ("b", 3), ("c", 150), ("empty", 0)]:
+        lines = ["" if i % 7 == 0 else f"{name}{i}" + "x" * (i * 13 % 40) for i in range(1, n_lines + 1)]
+        (tmp_path / f"{name}.csv").write_text("".join(f"{line}\n" for line in lines))
+        want |= {(f"{name}.csv", i, line) for i, line in enumerate(lines, 1)}
+    sizes = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        rows = landing.numbered_lines(spark, str(tmp_path)).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(rows) == len(want)
+    assert {(r.file_path.rsplit("/", 1)[-1], r.line_no, r.line) for r in rows} == want

@@ -2,14 +2,14 @@
 
 Two forms of the landing area are supported:
 
-* files on storage (:func:`ingest_csv_files`), read with Spark's CSV reader,
-  which handles the header, a byte-order mark, CRLF line ends, quoted fields
-  and blank lines, and flags lines with the wrong number of fields;
+* files on storage (:func:`ingest_csv_files`), whose lines are numbered while
+  Spark reads the files in parts;
 * a table of landed lines (:func:`ingest_landed_lines`) with one row per
-  physical line (``file_path``, ``line_no``, ``line``), parsed with built-in
-  string functions so that every rejected line keeps its position.
+  physical line (``file_path``, ``line_no``, ``line``).
 
-Both append the accepted rows to a raw table with lineage (the file's base
+Lines are parsed with built-in string functions, which handle a byte-order
+mark, CRLF line ends, quoted fields and blank lines, so every rejected line keeps
+its text and position.  Both forms append the accepted rows to a raw table with lineage (the file's base
 name and the load time), skip files whose name the raw table already holds,
 and write refused lines to a quarantine table.  The raw table's publish is
 the single commit point: a stopped load leaves it unchanged, and loading the
@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -68,7 +68,10 @@ def parse_landed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     empty as NULL, enclosing quotes removed) and ``reason``: NULL for an
     accepted line, else ``field_count`` or ``bad_date``.
     """
-    rows = lines.where(F.col("file_path").startswith(feed.prefix))
+    return _parse(lines.where(F.col("file_path").startswith(feed.prefix)), feed)
+
+
+def _parse(rows: DataFrame, feed: Feed) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), r"\r\z", "")
     rows = rows.withColumn("_text", text).where((F.col("line_no") > 1) & (F.col("_text") != ""))
     parts = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(CSV_FIELD), F.lit(1))
@@ -185,20 +188,27 @@ def read_quarantine(quarantine: SnapshotTable) -> DataFrame:
     return numbered.unionByName(rows.where("line_no IS NULL"))
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of text files under ``folder``: ``file_path``, ``line_no`` from 1, and ``line``.
+
+    Large files are read in parts.  Within a part, lines have consecutive row
+    numbers; counting the lines of each part first gives the number that its
+    first line has in the file.  Only these counts, one row per part, are shuffled.
+    """
+    part = ["file_path", "_start"]
+    lines = (spark.read.text(folder)
+             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row")))
+    parts = lines.groupBy(*part).agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*part, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return lines.join(parts, part).select("file_path", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
+
+
 def ingest_csv_files(spark: SparkSession, folder: str, feed: Feed, raw: SnapshotTable,
                      quarantine: SnapshotTable | None, load_ts: str) -> IngestResult:
     """Append CSV files on storage under ``folder`` that are not loaded yet."""
-    schema = ", ".join(f"{c} string" for c in feed.fields) + ", _corrupt string"
-    files = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-             .option("columnNameOfCorruptRecord", "_corrupt").csv(folder)
-             .select("*", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_name").alias("source_file_name")))
-    reason = F.when(F.col("_corrupt").isNotNull(), F.lit("field_count"))
-    if feed.date_field:
-        reason = reason.when(~valid_iso_date(F.col(feed.date_field)), F.lit("bad_date"))
-    line = F.coalesce(F.col("_corrupt"), F.concat_ws(",", *feed.fields))
-    rows = files.withColumns({"reason": reason, "line": line, "line_no": F.lit(None).cast("bigint")})
-    return _publish(raw, quarantine, rows, feed.fields, load_ts, f"csv-{feed.name}")
+    return _publish(raw, quarantine, _parse(numbered_lines(spark, folder), feed), feed.fields, load_ts, f"csv-{feed.name}")
 
 
 def withdraw_loads(raw: SnapshotTable, withdrawn: Column) -> int:
