@@ -133,3 +133,27 @@ def test_storage_is_reclaimed_without_touching_what_is_read(spark):
     assert [sorted(map(repr, x.collect())) for x in tables] == before
     refresh_marts(spark, feeds_of(spark, loads), marts, RUNS[4], run_checks=False)
     assert live(marts) == live(full_build(spark, feeds_of(spark, loads)))
+
+
+def test_versions_of_one_pair_are_read_from_the_files_that_can_hold_them(spark):
+    loads, marts = made_up_loads(3, 4), MartTables.at(spark, fresh_folder(spark, "pairs"), store_buckets=3)
+    for run, n in zip(RUNS, [2, 4], strict=False):
+        refresh_marts(spark, feeds_of(spark, loads[:n]), marts, run, run_checks=False)
+    everything = marts.fact()
+    for store, dept in [(1, 1), (2, 2), (3, 1), (4, 1)]:
+        want = everything.where((F.col("store_id") == store) & (F.col("dept_id") == dept))
+        assert sorted(map(repr, marts.pair_versions(store, dept).collect())) == sorted(map(repr, want.collect()))
+    assert not everything.where("NOT is_current").isEmpty()
+    opened = spark.read.parquet(*marts.sales_fact.paths()).select("store_id", "dept_id", "_metadata.file_path", F.monotonically_increasing_id().alias("row"))
+    by_file = {}
+    for r in opened.orderBy("row").collect():
+        by_file.setdefault(r.file_path, []).append((r.store_id or 0, r.dept_id or 0))
+    assert max(map(len, by_file.values())) > 1 and all(rows == sorted(rows) for rows in by_file.values())
+
+
+def test_versions_of_one_pair_prune_folders_and_push_the_keys_down(spark, capsys):
+    marts = full_build(spark, feeds_of(spark, made_up_loads(4, 2)))
+    marts.pair_versions(1, 1).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "cell" in plan.split("PartitionFilters: ")[1].split("\n")[0]
+    assert "EqualTo(store_id,1), EqualTo(dept_id,1)" in plan

@@ -57,7 +57,7 @@ def refresh_dashboard(spark: SparkSession, marts: MartTables, store_id=None, dep
     rpt = spark.read.parquet(f"{folder}/detail")
     datasets = {f"sales_vs_{factor}": reports.factor_points(rpt, factor, series)
                 for factor, series in (("fuel_price", "store_type"), ("temperature", "year"), ("cpi", "store_type"),
-                                       ("unemployment", "store_type"))} | {"fact_history": reports.fact_history(fact)}
+                                       ("unemployment", "store_type"))} | {"fact_history": reports.fact_history(marts.pair_versions(1, 1), 1, 1)}
     for name, rows in datasets.items():
         rows.write.parquet(f"{folder}/{name}")
 

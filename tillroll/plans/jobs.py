@@ -122,7 +122,7 @@ def scd_summary(spark, feed_dir):
 
 
 def fact_history(spark, feed_dir):
-    return reports.fact_history(_marts(spark, feed_dir).fact(), 1, 1, 50)
+    return reports.fact_history(_marts(spark, feed_dir).pair_versions(1, 1), 1, 1, 50)
 
 
 # -- dashboard ----------------------------------------------------------------------------

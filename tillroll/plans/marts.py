@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,19 @@ class MartTables:
     def current_fact(self) -> DataFrame:
         return scd2.current_rows(self.fact(), True)
 
+    def pair_versions(self, store_id: int, dept_id: int) -> DataFrame:
+        """All versions of one store and department.
+
+        Only closed versions and the cells of the store's bucket are opened.
+        Their files are sorted by store and department, so Parquet's own minima
+        and maxima leave a few pages of each to read.
+        """
+        buckets = self.sales_fact.meta().get("store_buckets", self.store_buckets)
+        bucket = F.pmod(F.xxhash64(F.lit(store_id).cast("long")), F.lit(buckets)).cast("string")
+        rows = _read_fact_paths(self.sales_fact, self.sales_fact.paths(),
+                                (F.col("cell") == CLOSED) | (F.substring_index("cell", "_", -1) == bucket))
+        return rows.where((F.col("store_id") == store_id) & (F.col("dept_id") == dept_id))
+
     def staged_sales(self) -> DataFrame:
         """Staged sales as the published fact was built from them."""
         state = self.sales_fact.meta().get("sales")
@@ -136,11 +149,13 @@ def _folder_schema(fact_schema: T.StructType) -> T.StructType:
                                 T.StructField("cell", T.StringType())])
 
 
-def _read_fact_paths(table: SnapshotTable, paths: list[str]) -> DataFrame:
+def _read_fact_paths(table: SnapshotTable, paths: list[str], folders: Column | None = None) -> DataFrame:
+    """Rows of some of the fact's folders; ``folders`` is a condition on the folder partitions."""
     if not paths:
         return table.spark.createDataFrame([], table.schema)
     df = (table.spark.read.schema(_folder_schema(table.schema)).option("basePath", f"{table.root}/data")
           .parquet(*paths))
+    df = df if folders is None else df.where(folders)
     return df.select(*[f.name for f in table.schema.fields])
 
 
@@ -284,12 +299,14 @@ def _fact_cell(buckets: int):
 
 
 def write_fact_run(marts: MartTables, plan: FactPlan, run_ts: str) -> str | None:
-    """Write the run's folder, partitioned by ``is_current`` and cell; publishes nothing."""
+    """Write the run's folder, partitioned by ``is_current`` and cell, each file sorted by store and department; publishes nothing."""
     if plan.rows is None:
         return None
     buckets = marts.sales_fact.meta().get("store_buckets", marts.store_buckets)
     rows = plan.rows.withColumn("cell", F.when(F.col("is_current"), _fact_cell(buckets)).otherwise(F.lit(CLOSED)))
-    return marts.sales_fact.write_folder(rows.hint("rebalance", "cell"), f"run={_tag(run_ts)}", ["is_current", "cell"])
+    parts = ["is_current", "cell"]
+    rows = rows.hint("rebalance", "cell").sortWithinPartitions(*parts, "store_id", "dept_id")
+    return marts.sales_fact.write_folder(rows, f"run={_tag(run_ts)}", parts)
 
 
 def publish_fact_run(marts: MartTables, staged: FoldedFeeds, plan: FactPlan, folder: str | None, date_dim: DataFrame,
