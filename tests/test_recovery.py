@@ -11,7 +11,7 @@ from tillroll.session import fresh_folder
 from tillroll.sources import landing
 from tillroll.sources.snapshot import SnapshotTable
 from tillroll.streaming.ingest import LandedFilesSink
-from tillroll.streaming.latest_sales import LatestSalesSink, StoreWeekTotalsSink, start_store_week_totals
+from tillroll.streaming.latest_sales import LatestSalesSink, StoreWeekTotalsSink, start_latest_sales, start_store_week_totals
 
 LOAD_TS = "2023-01-10 00:00:00"
 HEADER = "store_id,dept_id,store_date,weekly_sales,is_holiday"
@@ -83,6 +83,20 @@ def test_totals_are_right_after_a_stop_inside_a_batch_and_with_a_new_checkpoint(
     assert arriving.totals_after(sales(spark, (3, 1, 7)), checkpoint="second") == {(1, 8, 1), (2, 7, 1), (3, 1, 1)}
 
 
+def test_streams_of_sales_hold_no_state_in_memory(spark):
+    rows = sales(spark, (1, 5, 7), (1, 8, 8))
+    root = fresh_folder(spark, "recovery")
+    rows.write.parquet(f"{root}/incoming")
+    stream = spark.readStream.schema(schemas.SALES_RAW).parquet(f"{root}/incoming")
+    for start, sink in ((start_latest_sales, LatestSalesSink(spark, root)), (start_store_week_totals, StoreWeekTotalsSink(spark, root))):
+        query = start(stream, sink, f"{root}/{start.__name__}")
+        try:
+            query.processAllAvailable()
+            assert query.lastProgress["numInputRows"] == 2 and not query.lastProgress["stateOperators"]
+        finally:
+            query.stop()
+
+
 def test_a_file_split_over_two_batches_is_loaded_once_and_whole(spark):
     raw, rejects = empty_raw(spark)
     sink = LandedFilesSink(landing.SALES_FEED, raw, rejects, LOAD_TS)
