@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import staging
 from tillroll.plans.folding import INCOMPLETE
-from tillroll.plans.marts import MartTables, refresh_marts
+from tillroll.plans.marts import MartTables, fold_feeds, plan_fact_run, publish_dimensions, refresh_marts
 from tillroll.session import fresh_folder
 from tillroll.sources.tables import RawFeeds, read_feeds
 
@@ -157,3 +157,17 @@ def test_versions_of_one_pair_prune_folders_and_push_the_keys_down(spark, capsys
     plan = capsys.readouterr().out
     assert "cell" in plan.split("PartitionFilters: ")[1].split("\n")[0]
     assert "EqualTo(store_id,1), EqualTo(dept_id,1)" in plan
+
+
+def test_touched_cells_are_versioned_in_one_shuffle_without_digests(spark):
+    row = lambda store, sales, day: (store, "1", "2022-01-07", sales, "FALSE", f"f{day}.csv", dt.datetime(2022, 3, day))
+    loads = [[row("1", "5", 1), row("2", "5", 1)], [row("1", "6", 2)]]
+    marts = MartTables.at(spark, fresh_folder(spark, "one-shuffle"))
+    refresh_marts(spark, feeds_of(spark, loads[:1], made_up_factors(1)), marts, RUNS[0], run_checks=False)
+    staged = fold_feeds(marts, feeds_of(spark, loads, made_up_factors(2)))
+    plan = plan_fact_run(marts, staged, publish_dimensions(marts, staged, RUNS[1])[0], RUNS[1])
+    shuffles = [x for x in plan.rows._jdf.queryExecution().executedPlan().toString().splitlines() if "- Exchange " in x]
+    assert len(shuffles) == 1
+    stored = spark.read.parquet(*marts.sales_fact.paths())
+    assert not {"fact_row_id", "record_hash"} & set(stored.columns)
+    assert all(len(r.fact_row_id) == len(r.record_hash) == 32 for r in marts.fact().collect())
