@@ -91,3 +91,12 @@ def test_incremental_keeps_history_and_matches_two_part_storage(spark):
     assert set(closed2) <= set(rows(fact3))
     live = scd2.plan_versions(fact2.where("is_current"), third, "2024-01-03 00:00:00")
     assert rows(fact3) == sorted(closed2 + rows(live), key=repr)
+
+
+def test_integrity_checks_group_the_fact_by_key_once(spark):
+    from tillroll.operators.quality import check_scd2_integrity
+    checks = check_scd2_integrity(spark.createDataFrame([], schemas.SALES_FACT))
+    text = checks._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Aggregate [store_id") == 2  # the other one finds the distinct starts
+    assert {r.rule: r.violations for r in checks.collect()} == dict.fromkeys(
+        ["one_current_per_key", "unique_row_id", "open_iff_current", "end_after_start", "chained"], 0)
