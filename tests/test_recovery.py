@@ -107,6 +107,15 @@ def test_a_file_split_over_two_batches_is_loaded_once_and_whole(spark):
     assert sorted(r.dept_id for r in raw.read().collect()) == ["1", "2", "3", "3"]
 
 
+def test_loaded_line_numbers_are_not_sent_whole_to_every_executor(spark):
+    raw, rejects = empty_raw(spark)
+    LandedFilesSink(landing.SALES_FEED, raw, rejects, LOAD_TS)(landed(spark, HEADER, "1,1,2023-01-06,5,FALSE"), 0)
+    lines = landing.parse_landed_lines(landed(spark, "1,2,2023-01-06,5,FALSE", first=3), landing.SALES_FEED)
+    plan = landing._not_loaded(lines, landing.loaded_files(raw, raw.version()))._jdf.queryExecution().executedPlan().toString()
+    by_line = [x for x in plan.splitlines() if "Join" in x and "line_no" in x]
+    assert by_line and all("SortMergeJoin" in x for x in by_line)
+
+
 def test_overlapping_loads_append_a_file_once(spark, monkeypatch):
     raw, rejects = empty_raw(spark)
     lines = landed(spark, HEADER, "1,1,2023-01-06,5,FALSE")

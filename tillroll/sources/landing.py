@@ -115,11 +115,15 @@ def _whole_files(rows: DataFrame) -> DataFrame:
 
 
 def _not_loaded(rows: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows of files that are not loaded; of a partly loaded file, its other lines."""
+    """Rows of files that are not loaded; of a partly loaded file, its other lines.
+
+    Line numbers take little room in files and much in memory, so Spark would
+    take a long ledger for a small table and send it whole to every executor.
+    """
     fresh = rows.join(loaded.where("line_no IS NULL"), "source_file_name", "left_anti")
     if "line_no" not in rows.columns:
         return fresh
-    return fresh.join(loaded.where("line_no IS NOT NULL"), ["source_file_name", "line_no"], "left_anti")
+    return fresh.join(loaded.where("line_no IS NOT NULL").hint("merge"), ["source_file_name", "line_no"], "left_anti")
 
 
 @dataclass
