@@ -12,6 +12,7 @@ from tillroll.operators import staging
 from tillroll.plans.folding import INCOMPLETE
 from tillroll.plans.marts import MartTables, fold_feeds, plan_fact_run, publish_dimensions, refresh_marts
 from tillroll.session import fresh_folder
+from tillroll.sources.snapshot import SnapshotTable
 from tillroll.sources.tables import RawFeeds, read_feeds
 
 RUNS = [f"2024-02-{day:02d} 00:00:00" for day in range(1, 9)]
@@ -171,3 +172,18 @@ def test_touched_cells_are_versioned_in_one_shuffle_without_digests(spark):
     stored = spark.read.parquet(*marts.sales_fact.paths())
     assert not {"fact_row_id", "record_hash"} & set(stored.columns)
     assert all(len(r.fact_row_id) == len(r.record_hash) == 32 for r in marts.fact().collect())
+
+
+def test_a_first_build_shuffles_each_sales_row_once_to_stage_it(spark, monkeypatch):
+    plans, write = [], SnapshotTable.write_folder
+
+    def noted(table, df, tag, *args):
+        if tag == "state" and "reported_sales" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(table, df, tag, *args)
+
+    monkeypatch.setattr(SnapshotTable, "write_folder", noted)
+    feeds = feeds_of(spark, made_up_loads(5, 2))
+    feeds.adjustments = None
+    fold_feeds(MartTables.at(spark, fresh_folder(spark, "staged-once")), feeds)
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1
