@@ -187,3 +187,15 @@ def test_a_first_build_shuffles_each_sales_row_once_to_stage_it(spark, monkeypat
     feeds.adjustments = None
     fold_feeds(MartTables.at(spark, fresh_folder(spark, "staged-once")), feeds)
     assert len(plans) == 1 and plans[0].count("Exchange ") == 1
+
+
+def test_each_task_versions_one_cell(spark):
+    row = lambda store, month: (str(store), "1", f"2022-{month:02d}-07", "5", "FALSE", "f1.csv", dt.datetime(2022, 12, 30))
+    feeds = feeds_of(spark, [[row(store, month) for store in range(1, 41) for month in range(1, 13)]])
+    marts = MartTables.at(spark, fresh_folder(spark, "dealt"), store_buckets=4)
+    staged = fold_feeds(marts, feeds)
+    plan = plan_fact_run(marts, staged, publish_dimensions(marts, staged, RUNS[0])[0], RUNS[0])
+    rows = plan.rows.select(F.spark_partition_id().alias("task"), F.floor(F.col("date_id") / 100).alias("month"),
+                            F.pmod(F.xxhash64("store_id"), F.lit(4)).alias("bucket")).distinct()
+    cells = rows.groupBy("task").count().collect()
+    assert len(cells) == 48 and {x["count"] for x in cells} == {1}
