@@ -1,6 +1,7 @@
 """Gaps, delayed factor effects, layer counts, row numbers, dashboard rows and storage clean-up, with made-up values."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ def test_factor_of_earlier_weeks(spark):
     assert got["temperature", 2] == (0, None) and got["cpi", 2] == (7, None)
 
 
+def test_departments_are_summed_before_they_meet_factors(spark):
+    fuel, sales = [3.0, 1.0, 4.0, 1.0, 5.0], [[1, 7], [2, 2], [None, 6], [5, 3], [8, 9]]
+    features = spark.createDataFrame([(1, _day(w), x, None, 1.0, None) for w, x in enumerate(fuel)],
+                                     "store_id long, sales_date date, fuel_price double, temperature double, cpi double, unemployment double")
+    rpt = spark.createDataFrame([(1, _day(w + 1), y, "A") for w, week in enumerate(sales) for y in week],
+                                "store_id long, store_date date, weekly_sales long, store_type string")
+    effects = analytics.factor_lag_effects(rpt, features)
+    pairs = [(x, y) for x, week in zip(fuel, sales, strict=True) for y in week if y is not None]
+    got = {(r.factor, r.lag_weeks): (r.n, r.pearson_r) for r in effects.collect()}
+    assert got["fuel_price", 1] == (9, pytest.approx(statistics.correlation(*zip(*pairs, strict=True))))
+    joined = effects._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+    assert "sum(" in joined
+
+
 def test_row_numbers_of_a_group_over_several_partitions(spark):
     rows = spark.range(5000).select(F.when(F.col("id") % 10 == 0, None).otherwise(F.col("id") % 2).alias("k"), "id")
     got = number_rows(rows, ["k"], [F.col("id").desc()]).collect()

@@ -200,19 +200,34 @@ def factor_correlation(rpt: DataFrame) -> DataFrame:
 def factor_lag_effects(rpt: DataFrame, features: DataFrame, lags: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
     """Correlation of weekly sales with each factor some weeks earlier, per store type.
 
-    ``features`` holds one row per store and week.  Each is laid beside the
-    weeks it precedes, all lags of a week in one row, so that the detail rows
-    are joined and aggregated once.  A week without factors gives no pair.
+    ``features`` holds one row per store and week, so all departments of a
+    store's week meet the same factors.  Their sales are summed up first, and only one
+    row per store and week is joined and compared for each lag.  A week without
+    factors gives no pair.  Factors are taken relative to their mean over all
+    weeks, which leaves the correlation as it is and loses no digits in the sums.
     """
-    shifted = features.select("store_id", *FACTORS, "sales_date", F.explode(F.array(*map(F.lit, lags))).alias("_lag"))
-    columns = {(f, lag): f"{f}_{lag}" for lag in lags for f in FACTORS}
-    earlier = shifted.groupBy("store_id", F.date_add("sales_date", 7 * F.col("_lag")).alias("store_date")).agg(
-        *[F.max(F.when(F.col("_lag") == lag, F.col(f))).alias(name) for (f, lag), name in columns.items()])
-    rows = _complete(rpt, ["store_type"]).select("store_id", "store_date", "store_type", "weekly_sales")
-    found = _correlations(rows.join(earlier, ["store_id", "store_date"], "left"), list(columns.values()))
-    return found.select("store_type", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("factor"), F.lit(lag).alias("lag_weeks"), F.col(f"{name}_n").alias("n"),
-                 F.col(f"{name}_r").alias("pearson_r")) for (f, lag), name in columns.items()])))
+    y = F.col("weekly_sales").cast("double")
+    weeks = _complete(rpt, ["store_type"]).groupBy("store_type", "store_id", "store_date").agg(
+        F.count(y).alias("_n"), F.sum(y).alias("_y"), F.sum(y * y).alias("_yy"), F.min(y).alias("_low"), F.max(y).alias("_high"))
+    weeks = weeks.withColumn("lag_weeks", F.explode(F.array(*map(F.lit, lags)))).withColumn(
+        "sales_date", F.date_sub("store_date", 7 * F.col("lag_weeks")))
+    factors = features.select("store_id", "sales_date", *[F.col(f).cast("double").alias(f) for f in FACTORS])
+    means = factors.agg(*[F.avg(f).alias(f"{f}_mean") for f in FACTORS])
+    factors = factors.crossJoin(F.broadcast(means)).select(
+        "store_id", "sales_date", *[(F.col(f) - F.col(f"{f}_mean")).alias(f) for f in FACTORS])
+    pairs = weeks.join(factors, ["store_id", "sales_date"], "left").select(
+        "store_type", "lag_weeks", "_n", "_y", "_yy", "_low", "_high",
+        F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("_x")) for f in FACTORS])))
+    x, n, known = F.col("_x"), F.col("_n"), F.col("_x").isNotNull() & (F.col("_n") > 0)
+    of_pairs = lambda value: F.when(known, value)
+    sums = pairs.groupBy("store_type", "factor", "lag_weeks").agg(
+        F.coalesce(F.sum(of_pairs(n)), F.lit(0)).cast("bigint").alias("n"),
+        F.sum(of_pairs(n * x)).alias("_sx"), F.sum(of_pairs(n * x * x)).alias("_sxx"), F.sum(of_pairs(x * F.col("_y"))).alias("_sxy"),
+        F.sum(of_pairs(F.col("_y"))).alias("_sy"), F.sum(of_pairs(F.col("_yy"))).alias("_syy"),
+        ((F.min(of_pairs(x)) < F.max(of_pairs(x))) & (F.min(of_pairs(F.col("_low"))) < F.max(of_pairs(F.col("_high"))))).alias("_varies"))
+    spread = F.sqrt(F.expr("greatest(n * _sxx - _sx * _sx, 0)")) * F.sqrt(F.expr("greatest(n * _syy - _sy * _sy, 0)"))
+    return sums.select("store_type", "factor", "lag_weeks", "n",
+                       F.when(F.col("_varies"), F.try_divide(F.expr("n * _sxy - _sx * _sy"), spread)).alias("pearson_r"))
 
 
 def missing_sales_weeks(stg_sales: DataFrame) -> DataFrame:
